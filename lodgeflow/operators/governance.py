@@ -55,3 +55,20 @@ SELECT CASE WHEN user_id IS NULL THEN NULL ELSE sha256('test-secret' || ':' || C
        apartment_id, viewed_at, is_wishlisted, call_to_action
 FROM user_viewing
 """
+
+FILTER_ROWS_BY_ROLE_SQL = """
+WITH d AS (
+    SELECT a.*, t.* EXCLUDE (id) FROM apartments a LEFT JOIN apartment_attributes t ON a.id = t.id
+), g AS (SELECT DISTINCT value FROM access_policy WHERE role = 'analyst')
+SELECT d.id, d.title, d.source, d.price, d.currency,
+       CASE WHEN regexp_full_match(d.listing_created_on, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+            THEN CAST(try_strptime(d.listing_created_on, '%d/%m/%Y') AS DATE) END AS listing_created_on,
+       d.is_active, d.last_modified_timestamp, d.category, d.body, d.amenities, d.bathrooms, d.bedrooms,
+       d.fee, d.has_photo, d.pets_allowed, d.price_display, d.price_type, d.square_feet, d.address,
+       d.cityname, d.state, d.latitude, d.longitude,
+       CAST(year(CAST(try_strptime(CASE WHEN regexp_full_match(d.listing_created_on, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN d.listing_created_on END, '%d/%m/%Y') AS DATE)) AS INTEGER) AS year,
+       CAST(month(CAST(try_strptime(CASE WHEN regexp_full_match(d.listing_created_on, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN d.listing_created_on END, '%d/%m/%Y') AS DATE)) AS INTEGER) AS month,
+       CAST(weekofyear(CAST(try_strptime(CASE WHEN regexp_full_match(d.listing_created_on, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN d.listing_created_on END, '%d/%m/%Y') AS DATE)) AS INTEGER) AS week
+FROM d
+WHERE EXISTS (SELECT 1 FROM g WHERE g.value = '*') OR d.state IN (SELECT value FROM g)
+"""

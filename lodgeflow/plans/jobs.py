@@ -378,3 +378,55 @@ def populate_metric_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     database = f"lodgeflow_metrics_{uuid.uuid4().hex[:10]}"
     create_metric_tables(spark, database, new_run_dir(spark, "metrics_db"))
     return populate(spark, _fact(spark, tables_dir), _dim_apartments(spark, tables_dir), database)
+
+
+# Streaming: each job reads its table as a feed and runs until everything that has arrived is processed.
+
+
+def _feed(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_ingest_user_viewing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lodgeflow.streaming import feeds
+
+    run = new_run_dir(spark, "stream")
+    return feeds.stream_ingest_user_viewing(
+        spark, _feed(tables_dir, "user_viewing"), f"{run}/raw_user_viewing", f"{run}/_checkpoints/ingest"
+    )
+
+
+def stream_fact_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lodgeflow.streaming import feeds
+
+    run = new_run_dir(spark, "stream")
+    return feeds.stream_fact_bookings(
+        spark, _feed(tables_dir, "bookings"), f"{run}/fact_bookings", f"{run}/_checkpoints/fact"
+    )
+
+
+def streaming_occupancy_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lodgeflow.streaming import feeds
+
+    run = new_run_dir(spark, "stream")
+    return feeds.streaming_occupancy_monthly(
+        spark, _feed(tables_dir, "bookings"), f"{run}/occupancy_rate_monthly", f"{run}/_checkpoints/occupancy"
+    )
+
+
+def streaming_bookings_per_user_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lodgeflow.streaming import feeds
+
+    run = new_run_dir(spark, "stream")
+    return feeds.streaming_bookings_per_user_weekly(
+        spark, _feed(tables_dir, "bookings"), f"{run}/bookings_per_user_weekly", f"{run}/_checkpoints/weekly"
+    )
+
+
+def streaming_listing_views_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lodgeflow.streaming import feeds
+
+    run = new_run_dir(spark, "stream")
+    return feeds.streaming_listing_views_daily(
+        spark, _feed(tables_dir, "user_viewing"), f"{run}/listing_views_daily", f"{run}/_checkpoints/views"
+    )

@@ -100,9 +100,10 @@ def write_parquet(
     df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None
 ) -> None:
     """Write ``df`` as a Parquet table folder; failures are logged and re-raised."""
-    writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
+    else:
+        writer = df.write.mode(mode)
     try:
         writer.parquet(path)
     except Exception:
