@@ -430,3 +430,18 @@ def streaming_listing_views_daily(spark: SparkSession, tables_dir: str) -> DataF
     return feeds.streaming_listing_views_daily(
         spark, _feed(tables_dir, "user_viewing"), f"{run}/listing_views_daily", f"{run}/_checkpoints/views"
     )
+
+
+# Forecasts.
+
+
+def forecast_monthly_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lodgeflow.operators import forecast
+
+    return forecast.forecast_monthly_occupancy(_fact(spark, tables_dir))
+
+
+def forecast_weekly_demand_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lodgeflow.operators import forecast
+
+    return forecast.forecast_weekly_demand_by_location(_fact(spark, tables_dir), _dim_apartments(spark, tables_dir))
