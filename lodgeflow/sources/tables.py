@@ -148,8 +148,19 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file on the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def stream_source_path(spark: SparkSession, path: str) -> str:
-    """A file-stream source path for ``path``: folders as they are, one file as an exact glob."""
-    if is_directory(spark, path):
-        return path
-    return f"{path[:-1]}[{path[-1]}]"
+    """A file-stream source path for ``path``: one existing file becomes a glob matching just it.
+
+    File streams watch folders or globs; folders and globs pass through.
+    """
+    if is_file(spark, path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
