@@ -11,6 +11,7 @@ catalog tables through ``lodgeflow.sources.tables.write_table``.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,17 +48,28 @@ def _write_and_count(spark: SparkSession, df: DataFrame, root: str, name: str) -
     return name, spark.read.parquet(path).count()
 
 
+def _write_stage(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> list[tuple[str, int]]:
+    """Replace every table of one stage, as concurrent Spark jobs, and return their row counts.
+
+    The tables of a stage do not depend on each other; the stage returns only
+    when all are written, and the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        futures = [pool.submit(_write_and_count, spark, df, root, name) for name, df in frames.items()]
+        return [f.result() for f in futures]
+
+
 def load_raw_layer(spark: SparkSession, read_source: SourceReader, raw_root: str) -> DataFrame:
     """Copy the four operational tables unchanged into the raw layer and report rows written.
 
     Each source is shaped to its declared schema (a missing declared column
     fails the job) and replaces its raw table.
     """
-    counts = []
-    for raw_name, source in schemas.RAW_TABLES.items():
-        shaped = conform_to_schema(read_source(source), schemas.SOURCES[source])
-        counts.append(_write_and_count(spark, shaped, raw_root, raw_name))
-    return row_counts(spark, counts)
+    frames = {
+        raw_name: conform_to_schema(read_source(source), schemas.SOURCES[source])
+        for raw_name, source in schemas.RAW_TABLES.items()
+    }
+    return row_counts(spark, _write_stage(spark, frames, raw_root))
 
 
 def _raw(spark: SparkSession, raw_root: str, source: str) -> DataFrame:
@@ -78,11 +90,10 @@ def build_curated(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
 
 def load_curated_layer(spark: SparkSession, raw_root: str, curated_root: str) -> DataFrame:
     """Build ``fact_bookings``, ``dim_users`` and ``dim_apartments`` from the raw layer, replace them, and report rows written."""
-    counts = [
-        _write_and_count(spark, conform_to_schema(df, schemas.CURATED[name]), curated_root, name)
-        for name, df in build_curated(spark, raw_root).items()
-    ]
-    return row_counts(spark, counts)
+    frames = {
+        name: conform_to_schema(df, schemas.CURATED[name]) for name, df in build_curated(spark, raw_root).items()
+    }
+    return row_counts(spark, _write_stage(spark, frames, curated_root))
 
 
 def build_metrics(fact: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
@@ -102,11 +113,8 @@ def load_metric_layer(spark: SparkSession, curated_root: str, metrics_root: str)
     """Compute the seven metrics from the written curated tables, cast to their declared types, and replace them."""
     fact = read_table(spark, curated_root, "fact_bookings", schemas.FACT_BOOKINGS)
     dim = read_table(spark, curated_root, "dim_apartments", schemas.DIM_APARTMENTS)
-    counts = [
-        _write_and_count(spark, conform_to_schema(df, schemas.METRICS[name]), metrics_root, name)
-        for name, df in build_metrics(fact, dim).items()
-    ]
-    return row_counts(spark, counts)
+    frames = {name: conform_to_schema(df, schemas.METRICS[name]) for name, df in build_metrics(fact, dim).items()}
+    return row_counts(spark, _write_stage(spark, frames, metrics_root))
 
 
 def refresh_warehouse(spark: SparkSession, read_source: SourceReader, warehouse_root: str) -> DataFrame:
