@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.functions.sizing import broadcast_if_small
+
 # Exact type for source amounts, which are whole cents.
 CENTS = "decimal(18,2)"
 # Working type for an amount read as its shortest decimal text before a rate is applied.
@@ -40,12 +42,13 @@ def convert_amount(amount: Column, rate: Column) -> Column:
 def with_rate(df: DataFrame, rates: DataFrame, currency_col: str, rate_col: str = "_rate") -> DataFrame:
     """Attach each row's rate from ``rates(currency, rate)``, matched on the cleaned code.
 
-    The rates table has one row per currency code: its size is bounded by the
-    number of currencies in use, not by the data, so it is broadcast.
+    The rates table has one row per currency code, so it is normally a few
+    hundred rows and is broadcast; a rates table above the broadcast bound is
+    joined by shuffling both sides instead.
     """
     lookup = rates.select(F.col("currency").alias("_rate_code"), F.col("rate").alias(rate_col))
     return df.join(
-        F.broadcast(lookup), clean_currency(df[currency_col]) == F.col("_rate_code"), "left"
+        broadcast_if_small(lookup), clean_currency(df[currency_col]) == F.col("_rate_code"), "left"
     ).drop("_rate_code")
 
 

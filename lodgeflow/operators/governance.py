@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.privacy import keyed_user_hash
+from lodgeflow.functions.sizing import broadcast_if_small
 
 ALL_ROWS = "*"
 
@@ -32,13 +33,15 @@ def pseudonymize_users(
 def filter_rows_by_role(df: DataFrame, policy: DataFrame, role: str, on: str = "state") -> DataFrame:
     """Rows of ``df`` that ``role`` may see under ``policy(role, value)``; deny by default.
 
-    The role's policy rows hold one value per state code or ``*``, so the
-    side that is broadcast is bounded by the number of states whatever the
-    size of ``df``; the semi join keeps rows unchanged and repeats repeated.
+    A ``*`` grant returns ``df`` as it is.  Otherwise the role's values are
+    matched by an equi semi join, which keeps rows unchanged and repeats
+    repeated; the grants (one row per granted value) are broadcast when their
+    size is within the broadcast bound and shuffled otherwise.
     """
     grants = policy.where(F.col("role") == role).select(F.col("value").alias("_grant")).distinct()
-    visible = (F.col("_grant") == ALL_ROWS) | (F.col(on) == F.col("_grant"))
-    return df.join(F.broadcast(grants), visible, "left_semi")
+    if grants.where(F.col("_grant") == ALL_ROWS).limit(1).count() > 0:
+        return df
+    return df.join(broadcast_if_small(grants), df[on] == F.col("_grant"), "left_semi")
 
 
 # Reference statements in DuckDB's dialect.

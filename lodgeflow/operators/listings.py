@@ -81,6 +81,7 @@ def assign_listing_ids(
             "_before"
         ),
     ).fillna(0, subset=["_before"])
+    # One offset row per partition of the sorted frame: bounded by its partition count.
     return with_part.join(F.broadcast(offsets), "_part").select(
         key, (F.lit(top) + F.col("_before") + F.col("_local") + 1).cast("bigint").alias("id")
     )

@@ -24,10 +24,8 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_python_or_cartesian(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, str(data_dir / "sf0.001")))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "FlatMapGroupsInPandas"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "FlatMapGroupsInPandas", "BroadcastNestedLoopJoin"):
         assert bad not in plan
-    if name != "filter_rows_by_role":
-        assert "BroadcastNestedLoopJoin" not in plan
 
 
 def test_confirmed_filter_and_columns_reach_the_scan(spark, data_dir):
@@ -41,3 +39,42 @@ def test_confirmed_filter_and_columns_reach_the_scan(spark, data_dir):
 def test_weekly_top_k_limits_before_the_shuffle(spark, data_dir, name):
     df = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))
     assert "WindowGroupLimit" in df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_lookup_is_broadcast_only_within_its_bound(spark):
+    from lodgeflow.functions.sizing import broadcast_if_small
+
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 10).withColumnRenamed("id", "k")
+    with_small = big.join(broadcast_if_small(small, max_rows=10), "k")
+    assert "BroadcastHashJoin" in _plan(with_small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        over = big.join(broadcast_if_small(small, max_rows=9), "k")
+        plan = _plan(over)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert over.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_role_filter_without_broadcast_matches_keys(spark):
+    from lodgeflow.operators.governance import filter_rows_by_role
+
+    rows = spark.createDataFrame(
+        [(1, "CA"), (2, "NY"), (3, None), (4, "CA"), (4, "CA")], "id int, state string"
+    )
+    policy = spark.createDataFrame(
+        [("east", "NY"), ("west", "CA"), ("west", "WA"), ("all", "*"), ("all", "CA")], "role string, value string"
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        west = filter_rows_by_role(rows, policy, "west")
+        assert "BroadcastNestedLoopJoin" not in _plan(west)
+        assert sorted(r.id for r in west.collect()) == [1, 4, 4]
+        assert sorted(r.id for r in filter_rows_by_role(rows, policy, "all").collect()) == [1, 2, 3, 4, 4]
+        assert filter_rows_by_role(rows, policy, "nobody").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
