@@ -423,6 +423,17 @@ def streaming_bookings_per_user_weekly(spark: SparkSession, tables_dir: str) ->
     )
 
 
+def listing_views_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily views and distinct viewers per listing over the whole viewing table.
+
+    The batch form of the streamed metric, for backfills and for reconciling
+    the streamed table.
+    """
+    from lodgeflow.streaming import feeds
+
+    return feeds.listing_views_daily(read_table(spark, tables_dir, "user_viewing"))
+
+
 def streaming_listing_views_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     from lodgeflow.streaming import feeds
 

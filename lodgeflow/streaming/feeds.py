@@ -168,9 +168,9 @@ def streaming_listing_views_daily(
     return read_metric(spark, root, LISTING_VIEWS_DAILY)
 
 
-# Reference statement in DuckDB's dialect for the daily view counts.
+# Reference statement in DuckDB's dialect for the daily view counts, batch or streamed.
 
-STREAMING_LISTING_VIEWS_DAILY_SQL = """
+LISTING_VIEWS_DAILY_SQL = """
 WITH v AS (
     SELECT apartment_id, user_id,
            CASE WHEN regexp_full_match(viewed_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ ][0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)')

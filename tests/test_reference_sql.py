@@ -82,7 +82,8 @@ CASES = {
         jobs.streaming_bookings_per_user_weekly,
         metrics.TOTAL_BOOKINGS_PER_USER_WEEKLY_SQL,
     ),
-    "streaming_listing_views_daily": (jobs.streaming_listing_views_daily, feeds.STREAMING_LISTING_VIEWS_DAILY_SQL),
+    "streaming_listing_views_daily": (jobs.streaming_listing_views_daily, feeds.LISTING_VIEWS_DAILY_SQL),
+    "listing_views_daily": (jobs.listing_views_daily, feeds.LISTING_VIEWS_DAILY_SQL),
 }
 
 
