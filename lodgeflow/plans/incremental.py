@@ -15,11 +15,21 @@ A metric table is kept as two folders under one root:
 The partitions a batch touches are read back to the driver to select what to
 rewrite; there are at most as many as the calendar periods in the batch
 (months, weeks or days), however many rows it holds.
+
+Recomputing a partition reads every batch stored for it, so a store fed by
+many small batches is compacted from time to time: ``compact_store`` sums all
+stored batches into one batch in a new generation folder, records the ids it
+folded, and commits by appending one row to ``generations``.  Later batches go
+to the new generation; a folded batch applied again is recognised and skipped,
+since its rows are already in the sum.  A compaction that stops before its
+commit leaves the current generation in use.  Earlier generations stay on disk
+until the owner of the store removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -35,6 +45,7 @@ from lodgeflow.sources.schemas import ddl
 from lodgeflow.sources.tables import conform_to_schema, is_directory
 
 APPLIED = ddl("batch_id string, applied_at timestamp, partitions bigint")
+GENERATIONS = ddl("generation string, created_at timestamp, deltas string")
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -63,6 +74,33 @@ def _any_of(conditions: list[Column]) -> Column:
     return conditions[0]
 
 
+def _with_batch_id(delta_schema: StructType) -> StructType:
+    return StructType([*delta_schema.fields, StructField("batch_id", StringType())])
+
+
+def current_generation(spark: SparkSession, root: str) -> tuple[str, str | None]:
+    """The delta folder the store uses now and its generation id (``None`` before any compaction)."""
+    root = root.rstrip("/")
+    path = f"{root}/generations"
+    if not is_directory(spark, path):
+        return f"{root}/deltas", None
+    latest = (
+        conform_to_schema(spark.read.parquet(path), GENERATIONS)
+        .orderBy(F.desc("created_at"), F.desc("generation"))
+        .first()
+    )
+    return latest["deltas"], latest["generation"]
+
+
+def _is_folded(spark: SparkSession, root: str, generation: str | None, batch_id: str) -> bool:
+    if generation is None:
+        return False
+    folded = spark.read.parquet(f"{root}/folded").where(
+        (F.col("generation") == generation) & (F.col("batch_id") == batch_id)
+    )
+    return folded.limit(1).count() > 0
+
+
 def apply_batch(
     spark: SparkSession,
     deltas: DataFrame,
@@ -72,25 +110,70 @@ def apply_batch(
     delta_schema: StructType,
     recompute: Callable[[DataFrame], DataFrame],
 ) -> int:
-    """Store one batch's deltas and rewrite the metric partitions it touches; returns how many."""
+    """Store one batch's deltas and rewrite the metric partitions it touches; returns how many.
+
+    A batch already folded by a compaction is skipped and touches nothing.
+    """
     root = root.rstrip("/")
-    tagged = deltas.withColumn("batch_id", F.lit(str(batch_id)))
-    _dynamic_overwrite(tagged, f"{root}/deltas", partition_cols + ["batch_id"])
+    batch_id = str(batch_id)
+    deltas_path, generation = current_generation(spark, root)
+    if _is_folded(spark, root, generation, batch_id):
+        return 0
+    tagged = deltas.withColumn("batch_id", F.lit(batch_id))
+    _dynamic_overwrite(tagged, deltas_path, partition_cols + ["batch_id"])
     touched = []
-    if is_directory(spark, f"{root}/deltas"):
-        stored_schema = StructType([*delta_schema.fields, StructField("batch_id", StringType())])
-        stored = spark.read.schema(stored_schema).parquet(f"{root}/deltas")
-        touched = stored.where(F.col("batch_id") == str(batch_id)).select(*partition_cols).distinct().collect()
+    if is_directory(spark, deltas_path):
+        stored = spark.read.schema(_with_batch_id(delta_schema)).parquet(deltas_path)
+        touched = stored.where(F.col("batch_id") == batch_id).select(*partition_cols).distinct().collect()
     if touched:
         affected = stored.where(_any_of([_matches(r, partition_cols) for r in touched]))
         _dynamic_overwrite(recompute(affected.drop("batch_id")), f"{root}/table", partition_cols)
     log = spark.createDataFrame(
-        [(str(batch_id), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), len(touched))], APPLIED
+        [(batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), len(touched))], APPLIED
     )
     _dynamic_overwrite(log, f"{root}/applied", ["batch_id"])
     return len(touched)
 
 
+def compact_store(
+    spark: SparkSession, root: str, partition_cols: list[str], delta_schema: StructType, measures: list[str]
+) -> str | None:
+    """Fold every stored batch into one summed batch in a new generation and return its id.
+
+    Rows are summed per distinct value of the non-measure columns, so the
+    store keeps one row per metric grain instead of one per grain and batch.
+    Returns ``None`` when nothing is stored yet.  The metric table itself is
+    unchanged, since it is a function of the sums.
+    """
+    root = root.rstrip("/")
+    deltas_path, generation = current_generation(spark, root)
+    if not is_directory(spark, deltas_path):
+        return None
+    stored = spark.read.schema(_with_batch_id(delta_schema)).parquet(deltas_path)
+    new_generation = uuid.uuid4().hex[:12]
+    new_path = f"{root}/deltas-{new_generation}"
+    keys = [f.name for f in delta_schema.fields if f.name not in measures]
+    summed = (
+        stored.groupBy(*keys)
+        .agg(*[F.sum(m).cast(delta_schema[m].dataType).alias(m) for m in measures])
+        .withColumn("batch_id", F.lit(f"compacted-{new_generation}"))
+        .select(*delta_schema.fieldNames(), "batch_id")
+    )
+    _dynamic_overwrite(summed, new_path, partition_cols + ["batch_id"])
+    folded_ids = stored.select("batch_id")
+    if generation is not None:
+        earlier = spark.read.parquet(f"{root}/folded").where(F.col("generation") == generation)
+        folded_ids = folded_ids.unionByName(earlier.select("batch_id"))
+    _dynamic_overwrite(
+        folded_ids.distinct().withColumn("generation", F.lit(new_generation)), f"{root}/folded", ["generation"]
+    )
+    commit = spark.createDataFrame(
+        [(new_generation, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), new_path)], GENERATIONS
+    )
+    commit.write.mode("append").parquet(f"{root}/generations")
+    return new_generation
+
+
 def read_metric(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """The maintained metric table with its declared columns and types."""
     path = f"{root.rstrip('/')}/table"
@@ -111,6 +194,7 @@ def applied_batches(spark: SparkSession, root: str) -> DataFrame:
 
 OCCUPANCY_DELTAS = ddl("apartment_id bigint, nights_sum bigint, nights_known bigint, year int, month int")
 OCCUPANCY_PARTITIONS = ["year", "month"]
+OCCUPANCY_MEASURES = ["nights_sum", "nights_known"]
 
 
 def occupancy_deltas(bookings: DataFrame) -> DataFrame:
@@ -155,5 +239,10 @@ def refresh_occupancy(spark: SparkSession, bookings_batch: DataFrame, root: str,
     )
 
 
+def compact_occupancy(spark: SparkSession, root: str) -> str | None:
+    """Compact the delta store of the maintained monthly occupancy table under ``root``."""
+    return compact_store(spark, root, OCCUPANCY_PARTITIONS, OCCUPANCY_DELTAS, OCCUPANCY_MEASURES)
+
+
 def read_occupancy(spark: SparkSession, root: str) -> DataFrame:
     return read_metric(spark, root, schemas.OCCUPANCY_RATE_MONTHLY)

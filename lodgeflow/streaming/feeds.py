@@ -12,7 +12,9 @@ rows:
   (``lodgeflow.plans.incremental``), keyed by the micro-batch id, so a batch
   replayed after a failure replaces its own deltas instead of adding them
   twice.  No watermark is set: rows that arrive late, by any delay, still
-  update their period.
+  update their period.  With ``compact_every=k`` the job compacts its delta
+  store after every k-th micro-batch, so recomputing a period reads one
+  summed batch plus at most k - 1 recent ones.
 
 Runs use ``availableNow``: process everything that has arrived, in as many
 micro-batches as ``max_files_per_batch`` gives, then stop.
@@ -25,7 +27,15 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions.dates import parse_day_first, view_day, week_start
 from lodgeflow.operators.curate import build_fact_bookings
-from lodgeflow.plans.incremental import apply_batch, read_metric, refresh_occupancy
+from lodgeflow.plans.incremental import (
+    OCCUPANCY_DELTAS,
+    OCCUPANCY_MEASURES,
+    OCCUPANCY_PARTITIONS,
+    apply_batch,
+    compact_store,
+    read_metric,
+    refresh_occupancy,
+)
 from lodgeflow.sources import schemas
 from lodgeflow.sources.schemas import ddl
 from lodgeflow.sources.tables import stream_source_path
@@ -72,13 +82,24 @@ def _apply_each_batch(stream: DataFrame, checkpoint: str, apply) -> None:
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
 
 
+def _compaction_due(batch_id: int, compact_every: int | None) -> bool:
+    return bool(compact_every) and (batch_id + 1) % compact_every == 0
+
+
 def streaming_occupancy_monthly(
-    spark: SparkSession, feed: str, root: str, checkpoint: str, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    feed: str,
+    root: str,
+    checkpoint: str,
+    max_files_per_batch: int | None = None,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Keep monthly occupancy current from the booking feed, rewriting only the months each batch touches."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         refresh_occupancy(batch.sparkSession, batch, root, f"stream-{batch_id}")
+        if _compaction_due(batch_id, compact_every):
+            compact_store(batch.sparkSession, root, OCCUPANCY_PARTITIONS, OCCUPANCY_DELTAS, OCCUPANCY_MEASURES)
 
     _apply_each_batch(read_feed(spark, feed, schemas.BOOKINGS, max_files_per_batch), checkpoint, apply)
     return read_metric(spark, root, schemas.OCCUPANCY_RATE_MONTHLY)
@@ -105,7 +126,12 @@ def _user_weeks(deltas: DataFrame) -> DataFrame:
 
 
 def streaming_bookings_per_user_weekly(
-    spark: SparkSession, feed: str, root: str, checkpoint: str, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    feed: str,
+    root: str,
+    checkpoint: str,
+    max_files_per_batch: int | None = None,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Keep weekly bookings per user current from the booking feed."""
 
@@ -119,6 +145,8 @@ def streaming_bookings_per_user_weekly(
             USER_WEEK_DELTAS,
             _user_weeks,
         )
+        if _compaction_due(batch_id, compact_every):
+            compact_store(batch.sparkSession, root, [MONTH], USER_WEEK_DELTAS, ["n"])
 
     _apply_each_batch(read_feed(spark, feed, schemas.BOOKINGS, max_files_per_batch), checkpoint, apply)
     return read_metric(spark, root, schemas.TOTAL_BOOKINGS_PER_USER_WEEKLY)
@@ -151,7 +179,12 @@ def listing_views_daily(viewings: DataFrame) -> DataFrame:
 
 
 def streaming_listing_views_daily(
-    spark: SparkSession, feed: str, root: str, checkpoint: str, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    feed: str,
+    root: str,
+    checkpoint: str,
+    max_files_per_batch: int | None = None,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Keep daily views and distinct viewers per listing current from the viewing feed.
 
@@ -163,6 +196,8 @@ def streaming_listing_views_daily(
         apply_batch(
             batch.sparkSession, _view_deltas(batch), root, f"stream-{batch_id}", [MONTH], VIEW_DELTAS, _daily_views
         )
+        if _compaction_due(batch_id, compact_every):
+            compact_store(batch.sparkSession, root, [MONTH], VIEW_DELTAS, ["n"])
 
     _apply_each_batch(read_feed(spark, feed, schemas.USER_VIEWING, max_files_per_batch), checkpoint, apply)
     return read_metric(spark, root, LISTING_VIEWS_DAILY)

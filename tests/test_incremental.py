@@ -55,3 +55,28 @@ def test_untouched_months_are_not_rewritten(spark, data_dir):
     rewritten = {p for p in after if before.get(p) != after[p]}
     assert rewritten and all(touched in p for p in rewritten)
     assert {p for p in before if touched not in p} <= set(after)
+
+
+def test_compaction_folds_batches_and_skips_their_replays(spark, data_dir):
+    from lodgeflow.plans.incremental import compact_occupancy, current_generation
+
+    bookings = read_table(spark, str(data_dir / "odd"), "bookings")
+    day = parse_day_first("booking_date")
+    early = F.coalesce(day < F.lit("2024-04-01").cast("date"), F.lit(False))
+    middle = ~early & F.coalesce(day < F.lit("2024-09-01").cast("date"), F.lit(False))
+    late = ~early & ~middle
+    root = tempfile.mkdtemp(prefix="lodgeflow-occ-")
+    refresh_occupancy(spark, bookings.where(early), root, "one")
+    refresh_occupancy(spark, bookings.where(middle), root, "two")
+    first = compact_occupancy(spark, root)
+    assert refresh_occupancy(spark, bookings.where(early), root, "one") == 0
+    refresh_occupancy(spark, bookings.where(late), root, "three")
+    assert Counter(rows_of_spark(read_occupancy(spark, root))) == _expected(bookings)
+    second = compact_occupancy(spark, root)
+    assert refresh_occupancy(spark, bookings.where(middle), root, "two") == 0
+    assert refresh_occupancy(spark, bookings.where(late), root, "three") == 0
+    deltas, generation = current_generation(spark, root)
+    assert generation == second != first
+    stored = {r.batch_id for r in spark.read.parquet(deltas).select("batch_id").distinct().collect()}
+    assert stored == {f"compacted-{second}"}
+    assert Counter(rows_of_spark(read_occupancy(spark, root))) == _expected(bookings)

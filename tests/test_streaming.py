@@ -94,3 +94,25 @@ def test_late_rows_update_their_period(spark, scratch):
     spark.createDataFrame(late, schemas.BOOKINGS).write.parquet(f"{feed}/b")
     second = feeds.streaming_occupancy_monthly(spark, f"{feed}/*/*.parquet", root, checkpoint)
     assert [(r.year, r.month, r.booked_nights) for r in second.collect()] == [(2024, 6, 6)]
+
+
+@pytest.mark.parametrize("tag", ["occupancy", "views"])
+def test_compacting_streams_keep_their_results(spark, data_dir, scratch, tag):
+    from functools import partial
+
+    from lodgeflow.plans.incremental import current_generation
+
+    if tag == "occupancy":
+        table = read_table(spark, str(data_dir / "odd"), "bookings")
+        job = partial(feeds.streaming_occupancy_monthly, compact_every=2)
+        expected = metrics.occupancy_rate_monthly(curate.build_fact_bookings(table))
+    else:
+        table = read_table(spark, str(data_dir / "odd"), "user_viewing")
+        job = partial(feeds.streaming_listing_views_daily, compact_every=2)
+        expected = feeds.listing_views_daily(table)
+    out = _run_in_two_arrivals(spark, table, scratch, f"compact-{tag}", job)
+    _same(out, expected)
+    deltas, generation = current_generation(spark, f"{scratch}/compact-{tag}/out")
+    assert generation is not None
+    stored = {r.batch_id for r in spark.read.parquet(deltas).select("batch_id").distinct().collect()}
+    assert stored == {f"compacted-{generation}"}
