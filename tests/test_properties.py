@@ -74,3 +74,31 @@ def test_pivot_strict_typing(spark):
     assert got[1].bedrooms is None and got[1].square_feet is None and got[1].fee == 25.0
     assert got[1].has_photo is True and got[1].pets_allowed is None
     assert all(v is None for k, v in got[2].asDict().items() if k != "apartment_id")
+
+
+stay = st.tuples(
+    st.integers(1, 3),
+    st.dates(dt.date(2023, 12, 1), dt.date(2024, 12, 31)),
+    st.integers(1, 70),
+)
+
+
+@SETTINGS
+@given(st.lists(stay, min_size=1, max_size=30))
+def test_calendar_occupancy_counts_each_booked_night_once(spark, stays):
+    rows = [
+        (i, 1, apartment, "01/01/2024", start.strftime("%d/%m/%Y"), (start + dt.timedelta(days=n)).strftime("%d/%m/%Y"), 1.0, "USD", "confirmed")
+        for i, (apartment, start, n) in enumerate(stays + stays[:3])
+    ]
+    fact = curate.build_fact_bookings(spark.createDataFrame(rows, schemas.BOOKINGS))
+    booked: dict[tuple[int, int, int], set[dt.date]] = {}
+    for apartment, start, n in stays:
+        for k in range(n):
+            night = start + dt.timedelta(days=k)
+            booked.setdefault((night.year, night.month, apartment), set()).add(night)
+    expected = {key: len(nights) for key, nights in booked.items()}
+    got = {
+        (r.year, r.month, r.apartment_id): r.booked_nights
+        for r in metrics.occupancy_rate_calendar(fact).collect()
+    }
+    assert got == expected
