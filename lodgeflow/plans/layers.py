@@ -194,3 +194,43 @@ def quarantine_bookings(bookings: DataFrame, apartments: DataFrame, out_root: st
     good = _read_or_empty(spark, f"{out_root}/outcome=valid", bookings.schema)
     bad = _read_or_empty(spark, f"{out_root}/outcome=quarantine", bookings.schema.add("reason", "string"))
     return good, bad
+
+
+# Reference statements in DuckDB's dialect: the row counts each load reports.
+
+LOAD_RAW_LAYER_SQL = """
+SELECT 'raw_apartments' AS table_name, COUNT(*) AS row_count FROM apartments
+UNION ALL SELECT 'raw_apartment_attr', COUNT(*) FROM apartment_attributes
+UNION ALL SELECT 'raw_bookings', COUNT(*) FROM bookings
+UNION ALL SELECT 'raw_user_viewing', COUNT(*) FROM user_viewing
+"""
+
+LOAD_CURATED_LAYER_SQL = """
+SELECT 'fact_bookings' AS table_name, COUNT(*) AS row_count FROM bookings
+UNION ALL SELECT 'dim_users', COUNT(*) FROM user_viewing
+UNION ALL SELECT 'dim_apartments', COUNT(*) FROM apartments AS a LEFT JOIN apartment_attributes AS t ON a.id = t.id
+"""
+
+# Each metric table's statement, by table name.
+METRIC_SQL = {
+    "avg_listing_price_weekly": metrics.AVG_LISTING_PRICE_WEEKLY_SQL,
+    "occupancy_rate_monthly": metrics.OCCUPANCY_RATE_MONTHLY_SQL,
+    "repeat_customer_rate": metrics.REPEAT_CUSTOMER_RATE_SQL,
+    "total_bookings_per_user_weekly": metrics.TOTAL_BOOKINGS_PER_USER_WEEKLY_SQL,
+    "avg_booking_duration_monthly": metrics.AVG_BOOKING_DURATION_MONTHLY_SQL,
+    "most_popular_locations_weekly": metrics.MOST_POPULAR_LOCATIONS_WEEKLY_SQL,
+    "top_performing_listings_weekly": metrics.TOP_PERFORMING_LISTINGS_WEEKLY_SQL,
+}
+
+
+def _metric_counts_sql(names) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM ({METRIC_SQL[name]})" for name in names
+    )
+
+
+POPULATE_METRIC_TABLES_SQL = _metric_counts_sql(SQL_METRICS)
+
+REFRESH_WAREHOUSE_SQL = "\nUNION ALL ".join(
+    [LOAD_RAW_LAYER_SQL.strip(), LOAD_CURATED_LAYER_SQL.strip(), _metric_counts_sql(schemas.METRICS)]
+)

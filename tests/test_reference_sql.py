@@ -10,10 +10,14 @@ import pytest
 
 from helpers import assert_same_rows, duck
 from lodgeflow.operators import attributes, curate, engagement, governance, integrity, listings, metrics, pricing
-from lodgeflow.plans import jobs
+from lodgeflow.plans import jobs, layers
 from lodgeflow.streaming import feeds
 
 CASES = {
+    "load_raw_layer": (jobs.load_raw_layer, layers.LOAD_RAW_LAYER_SQL),
+    "load_curated_layer": (jobs.load_curated_layer, layers.LOAD_CURATED_LAYER_SQL),
+    "populate_metric_tables": (jobs.populate_metric_tables, layers.POPULATE_METRIC_TABLES_SQL),
+    "refresh_warehouse": (jobs.refresh_warehouse, layers.REFRESH_WAREHOUSE_SQL),
     "build_fact_bookings": (jobs.build_fact_bookings, curate.BUILD_FACT_BOOKINGS_SQL),
     "curate_bookings": (jobs.curate_bookings, curate.CURATE_BOOKINGS_SQL),
     "build_dim_apartments": (jobs.build_dim_apartments, curate.BUILD_DIM_APARTMENTS_SQL),
