@@ -12,10 +12,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings recommended for large runs: runtime re-planning, skew splitting for
-# sort-merge joins, and partition coalescing after shuffles.
+# sort-merge joins, and partition coalescing after shuffles.  Shuffles start
+# with 65536 partitions (8 TB of shuffled rows at the 128 MB advisory size) and
+# adaptive execution merges them down to what each stage actually produced, so
+# small metric stages do not keep thousands of tiny tasks.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "65536",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "256m",
