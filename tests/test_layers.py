@@ -78,3 +78,40 @@ def test_quarantine_split_is_whole(spark, data_dir):
     assert good.count() + bad.count() == bookings.count()
     assert bad.where(F.col("reason").isNull()).count() == 0
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {"bad_booking_date", "no_stay_dates", "unknown_listing"}
+
+
+def _contents(spark, root):
+    from collections import Counter
+
+    from helpers import rows_of_spark
+    from lodgeflow.sources.tables import table_path
+
+    layout = {"raw": schemas.RAW_TABLES, "curated": schemas.CURATED, "metrics": schemas.METRICS}
+    return {
+        name: Counter(rows_of_spark(spark.read.parquet(table_path(f"{root}/{layer}", name))))
+        for layer, names in layout.items()
+        for name in names
+    }
+
+
+def test_refresh_stopped_part_way_is_repaired_by_a_rerun(spark, data_dir):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    tables = str(data_dir / "odd")
+    good = layers.parquet_sources(spark, tables)
+
+    def failing(name):
+        df = good(name)
+        if name != "user_viewing":
+            return df
+        # The viewing source breaks while it is being written.
+        return df.withColumn("user_id", F.when(F.col("apartment_id").isNotNull(), F.raise_error("source lost")).otherwise(F.col("user_id")))
+
+    clean = tempfile.mkdtemp(prefix="lodgeflow-wh-")
+    layers.refresh_warehouse(spark, good, clean)
+    broken = tempfile.mkdtemp(prefix="lodgeflow-wh-")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        layers.refresh_warehouse(spark, failing, broken)
+    layers.refresh_warehouse(spark, good, broken)
+    assert _contents(spark, broken) == _contents(spark, clean)
