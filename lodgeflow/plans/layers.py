@@ -10,10 +10,11 @@ catalog tables through ``lodgeflow.sources.tables.write_table``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.operators import curate, metrics
@@ -43,9 +44,10 @@ def catalog_sources(spark: SparkSession, database: str) -> SourceReader:
 
 
 def _write_and_count(spark: SparkSession, df: DataFrame, root: str, name: str) -> tuple[str, int]:
-    path = table_path(root, name)
-    write_parquet(df, path, mode="overwrite")
-    return name, spark.read.parquet(path).count()
+    """Replace table ``name`` under ``root``; the rows written are counted by the write job itself."""
+    written = Observation(f"rows-{name}-{uuid.uuid4().hex[:8]}")
+    write_parquet(df.observe(written, F.count(F.lit(1)).alias("rows")), table_path(root, name), mode="overwrite")
+    return name, written.get["rows"]
 
 
 def _write_stage(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> list[tuple[str, int]]:
