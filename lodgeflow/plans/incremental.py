@@ -150,8 +150,7 @@ def compact_store(
     if not is_directory(spark, deltas_path):
         return None
     stored = spark.read.schema(_with_batch_id(delta_schema)).parquet(deltas_path)
-    new_generation = uuid.uuid4().hex[:12]
-    new_path = f"{root}/deltas-{new_generation}"
+    new_generation, new_path = new_generation_path(root)
     keys = [f.name for f in delta_schema.fields if f.name not in measures]
     summed = (
         stored.groupBy(*keys)
@@ -167,11 +166,22 @@ def compact_store(
     _dynamic_overwrite(
         folded_ids.distinct().withColumn("generation", F.lit(new_generation)), f"{root}/folded", ["generation"]
     )
+    commit_generation(spark, root, new_generation, new_path)
+    return new_generation
+
+
+def new_generation_path(root: str) -> tuple[str, str]:
+    """A fresh generation id and the folder its batches go to."""
+    generation = uuid.uuid4().hex[:12]
+    return generation, f"{root.rstrip('/')}/deltas-{generation}"
+
+
+def commit_generation(spark: SparkSession, root: str, generation: str, path: str) -> None:
+    """Make ``path`` the store's current batch folder by appending one row to ``generations``."""
     commit = spark.createDataFrame(
-        [(new_generation, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), new_path)], GENERATIONS
+        [(generation, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), path)], GENERATIONS
     )
-    commit.write.mode("append").parquet(f"{root}/generations")
-    return new_generation
+    commit.write.mode("append").parquet(f"{root.rstrip('/')}/generations")
 
 
 def read_metric(spark: SparkSession, root: str, schema: StructType) -> DataFrame:

@@ -43,6 +43,29 @@ def test_merge_order_and_repeats_do_not_matter(spark, data_dir):
     assert Counter(rows_of_spark(current_listings(spark, store))) == expected
 
 
+def test_compacted_store_keeps_the_newest_versions(spark, data_dir):
+    from lodgeflow.plans.incremental import current_generation
+    from lodgeflow.plans.listing_store import compact_listing_store
+
+    apartments = read_table(spark, str(data_dir / "odd"), "apartments")
+    one, two, three = apartments.randomSplit([0.4, 0.3, 0.3], seed=11)
+    expected = Counter(rows_of_spark(listings.latest_listing_versions(apartments).select(*apartments.columns)))
+    store = tempfile.mkdtemp(prefix="lodgeflow-listings-") + "/versions"
+    assert compact_listing_store(spark, store) is None
+    merge_listing_batch(one, store, "b1")
+    merge_listing_batch(two, store, "b2")
+    generation = compact_listing_store(spark, store)
+    merge_listing_batch(three, store, "b3")
+    merge_listing_batch(one, store, "b1")
+    assert Counter(rows_of_spark(current_listings(spark, store))) == expected
+    folder, current = current_generation(spark, store)
+    assert current == generation
+    stored = {r.batch_id for r in spark.read.parquet(folder).select("batch_id").distinct().collect()}
+    assert stored == {f"compacted-{generation}", "b3", "b1"}
+    folded = spark.read.parquet(f"{folder}/batch_id=compacted-{generation}")
+    assert folded.count() == one.union(two).select("id").distinct().count()
+
+
 def test_assigned_ids_follow_submission_order(spark, data_dir):
     tables = str(data_dir / "sf0.01")
     subs = read_table(spark, tables, "listing_submissions")
