@@ -94,8 +94,13 @@ def check_primary_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    """Child rows, repeats kept, whose non-NULL key matches no parent key."""
-    keys = parent.select(F.col(parent_key).alias("_parent_key"))
+    """Child rows, repeats kept, whose non-NULL key matches no parent key.
+
+    Parent keys are made distinct first: copies of a parent row collapse by
+    partial aggregation before the shuffle, and the aggregate's partitioning
+    on the key is the one the join needs, so no extra shuffle is added.
+    """
+    keys = parent.select(F.col(parent_key).alias("_parent_key")).distinct()
     return child.where(F.col(child_key).isNotNull()).join(
         keys, F.col(child_key) == F.col("_parent_key"), "left_anti"
     )
