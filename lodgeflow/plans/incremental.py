@@ -1,8 +1,8 @@
 """Incremental maintenance of additive metric tables.
 
-A metric table is kept as two folders under one root:
+A metric table is kept under one root, mainly in two folders:
 
-* ``deltas``: each applied batch's partial aggregates, partitioned by the
+* ``deltas`` (or the folder of the current generation, below): each applied batch's partial aggregates, partitioned by the
   metric's calendar partition columns and by ``batch_id``.  A batch is written
   with dynamic partition overwrite, so applying the same batch again (after a
   retry, a restart or by mistake) replaces its deltas with identical rows and
