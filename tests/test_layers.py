@@ -115,3 +115,25 @@ def test_refresh_stopped_part_way_is_repaired_by_a_rerun(spark, data_dir):
         layers.refresh_warehouse(spark, failing, broken)
     layers.refresh_warehouse(spark, good, broken)
     assert _contents(spark, broken) == _contents(spark, clean)
+
+
+def test_catalog_tables_round_trip_and_feed_the_refresh(spark, data_dir):
+    from lodgeflow.sources.tables import scan_catalog_table, write_table
+
+    tables = str(data_dir / "sf0.001")
+    database = f"lodgeflow_src_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tempfile.mkdtemp(prefix='lodgeflow-db-')}'")
+    for source in schemas.RAW_TABLES.values():
+        write_table(spark.read.parquet(f"{tables}/{source}.parquet"), f"{database}.{source}")
+    bookings = spark.read.parquet(f"{tables}/bookings.parquet")
+    assert scan_catalog_table(spark, database, "bookings").exceptAll(bookings).count() == 0
+    write_table(bookings, f"{database}.bookings")
+    assert scan_catalog_table(spark, database, "bookings").count() == 2 * bookings.count()
+    write_table(bookings, f"{database}.bookings", mode="overwrite")
+    from_catalog = _counts(
+        layers.refresh_warehouse(spark, layers.catalog_sources(spark, database), tempfile.mkdtemp(prefix="lodgeflow-wh-"))
+    )
+    from_files = _counts(
+        layers.refresh_warehouse(spark, layers.parquet_sources(spark, tables), tempfile.mkdtemp(prefix="lodgeflow-wh-"))
+    )
+    assert from_catalog == from_files
