@@ -7,16 +7,18 @@ spiky (long stays, one-off weeks), and the median is the level that minimises
 mean absolute error; on back-tests over earlier half-years it beats the
 trailing mean by a wide margin.
 
-Each series is expanded to its trailing window by ``explode(sequence(...))``
-per series row, joined to its actuals, and reduced with an exact median over a
-group whose size is the window length, so no group grows with the data.
+Actuals hold one row per series and period, so each series has at most as many
+values in its trailing window as the window has periods (12 months or 52
+weeks).  One aggregation per series collects those values, pads the missing
+periods with zeros and takes the exact median of the sorted array; no group
+grows with the data, and the actuals are computed once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.metrics import location_bookings_weekly, occupancy_rate_monthly
@@ -27,6 +29,15 @@ def _months(start: dt.date, first_offset: int, last_offset: int):
     return F.sequence(F.add_months(s, first_offset), F.add_months(s, last_offset), F.expr("INTERVAL 1 MONTH"))
 
 
+def _trailing_median(values: Column, length: int) -> Column:
+    """Exact median of ``values`` padded with zeros to ``length`` entries (values are never negative)."""
+    lower, upper = (length - 1) // 2, length // 2
+    padded = F.concat(
+        F.array_repeat(F.lit(0).cast("bigint"), F.lit(length) - F.size(values)), F.array_sort(values)
+    )
+    return (F.element_at(padded, lower + 1) + F.element_at(padded, upper + 1)) / F.lit(2.0)
+
+
 def forecast_monthly_occupancy(
     fact: DataFrame, start: dt.date = dt.date(2024, 7, 1), horizon_months: int = 6, history_months: int = 12
 ) -> DataFrame:
@@ -43,16 +54,13 @@ def forecast_monthly_occupancy(
         .select(
             "apartment_id",
             F.make_date("year", "month", F.lit(1)).alias("m"),
-            F.coalesce(F.col("booked_nights"), F.lit(0)).alias("n"),
+            F.coalesce(F.col("booked_nights"), F.lit(0)).cast("bigint").alias("n"),
         )
         .where(F.col("m") < begin)
     )
-    listings = actuals.select("apartment_id").distinct()
-    window = listings.select("apartment_id", F.explode(_months(start, -history_months, -1)).alias("m"))
-    level = (
-        window.join(actuals, ["apartment_id", "m"], "left")
-        .groupBy("apartment_id")
-        .agg(F.median(F.coalesce(F.col("n"), F.lit(0))).alias("level"))
+    recent = F.col("m") >= F.add_months(begin, -history_months)
+    level = actuals.groupBy("apartment_id").agg(
+        _trailing_median(F.collect_list(F.when(recent, F.col("n"))), history_months).alias("level")
     )
     ahead = level.select(
         "apartment_id", "level", F.explode(_months(start, 0, horizon_months - 1)).alias("m")
@@ -80,18 +88,11 @@ def forecast_weekly_demand_by_location(
     """
     begin = F.lit(start)
     actuals = location_bookings_weekly(fact, dim).where(F.col("week_start") < begin)
-    locations = actuals.select("cityname", "state").distinct()
-    week = F.expr("INTERVAL 7 DAYS")
-    window = locations.select(
-        "cityname",
-        "state",
-        F.explode(F.sequence(F.date_sub(begin, 7 * history_weeks), F.date_sub(begin, 7), week)).alias("week_start"),
-    )
-    level = (
-        window.join(actuals, ["cityname", "state", "week_start"], "left")
-        .groupBy("cityname", "state")
-        .agg(F.median(F.coalesce(F.col("total_bookings"), F.lit(0))).alias("level"))
+    recent = F.col("week_start") >= F.date_sub(begin, 7 * history_weeks)
+    level = actuals.groupBy("cityname", "state").agg(
+        _trailing_median(F.collect_list(F.when(recent, F.col("total_bookings"))), history_weeks).alias("level")
     )
+    week = F.expr("INTERVAL 7 DAYS")
     ahead = level.select(
         "cityname", "state", "level", F.explode(F.sequence(begin, F.lit(end), week)).alias("week_start")
     )

@@ -102,3 +102,16 @@ def test_calendar_occupancy_counts_each_booked_night_once(spark, stays):
         for r in metrics.occupancy_rate_calendar(fact).collect()
     }
     assert got == expected
+
+
+@SETTINGS
+@given(st.integers(1, 12).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(0, 40), max_size=n))))
+def test_trailing_median_pads_missing_periods_with_zeros(spark, case):
+    import statistics
+
+    from lodgeflow.operators.forecast import _trailing_median
+
+    length, values = case
+    df = spark.createDataFrame([(values,)], "v array<bigint>")
+    got = df.select(_trailing_median(F.col("v"), length).alias("m")).first().m
+    assert got == statistics.median(values + [0] * (length - len(values)))
