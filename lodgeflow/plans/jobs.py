@@ -26,7 +26,10 @@ from lodgeflow.operators import (
 from lodgeflow.session import new_run_dir
 from lodgeflow.sources.tables import read_table, write_parquet
 
-# Secret for the keyed user pseudonyms in the named jobs; production runs pass their own.
+# Session setting that holds the secret for keyed user pseudonyms, and the example
+# secret the named jobs use when the session sets none.  Real extracts set their own;
+# like any setting, it is visible in the application's configuration and plans.
+PSEUDONYM_SECRET_SETTING = "spark.lodgeflow.pseudonym.secret"
 PSEUDONYM_SECRET = "test-secret"
 # Role whose extract the named role-filter job produces.
 EXTRACT_ROLE = "analyst"
@@ -271,12 +274,18 @@ def quarantine_bad_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Governance.
 
 
+def _pseudonym_secret(spark: SparkSession) -> str:
+    return spark.conf.get(PSEUDONYM_SECRET_SETTING, None) or PSEUDONYM_SECRET
+
+
 def pseudonymize_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return governance.pseudonymize_users(read_table(spark, tables_dir, "bookings"), PSEUDONYM_SECRET)
+    """Bookings with ``user_id`` replaced by its keyed hash ``user_key``, under the session's secret."""
+    return governance.pseudonymize_users(read_table(spark, tables_dir, "bookings"), _pseudonym_secret(spark))
 
 
 def pseudonymize_viewings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return governance.pseudonymize_users(read_table(spark, tables_dir, "user_viewing"), PSEUDONYM_SECRET)
+    """Viewings with ``user_id`` replaced by the same keyed hash as bookings, so the two still join by user."""
+    return governance.pseudonymize_users(read_table(spark, tables_dir, "user_viewing"), _pseudonym_secret(spark))
 
 
 def filter_rows_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,3 +78,20 @@ def test_role_filter_without_broadcast_matches_keys(spark):
         assert filter_rows_by_role(rows, policy, "nobody").count() == 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_pseudonyms_follow_the_session_secret(spark, data_dir):
+    tables = str(data_dir / "sf0.001")
+    default = {r.booking_id: r.user_key for r in jobs.pseudonymize_bookings(spark, tables).collect()}
+    # A made-up secret, only to show that the session setting is used.
+    spark.conf.set(jobs.PSEUDONYM_SECRET_SETTING, "another-made-up-secret")
+    try:
+        other = {r.booking_id: r.user_key for r in jobs.pseudonymize_bookings(spark, tables).collect()}
+        viewings = jobs.pseudonymize_viewings(spark, tables)
+        booked_keys = {k for k in other.values() if k is not None}
+        viewed_keys = {r.user_key for r in viewings.collect() if r.user_key is not None}
+    finally:
+        spark.conf.unset(jobs.PSEUDONYM_SECRET_SETTING)
+    known = [b for b, k in default.items() if k is not None]
+    assert known and all(default[b] != other[b] for b in known)
+    assert booked_keys & viewed_keys
