@@ -1,9 +1,9 @@
 """Curated star schema: the booking fact and the listing and user dimensions.
 
 Each function is a pure ``DataFrame -> DataFrame`` step that composes with
-``df.transform``.  None of them shuffles except the listing join, which is a
-left equi-join Spark plans by size (broadcast when the attribute side is
-small at run time, sort-merge with skew splitting otherwise).
+``df.transform``.  None of them shuffles except the listing join, an equi-join
+that Spark plans by size (broadcast when the attribute side is small at run
+time, sort-merge with skew splitting otherwise).
 """
 
 from __future__ import annotations
@@ -84,10 +84,23 @@ def join_listing_attributes(apartments: DataFrame, attributes: DataFrame) -> Dat
 
     Attribute rows for unknown listings vanish; a listing with two attribute
     rows appears twice.
+
+    The left join is planned as an inner join against the attribute rows plus
+    one all-NULL row for each listing id that has none.  Adaptive execution
+    can split a skewed key on either side of an inner join, but only the
+    preserved side of a left join, so a listing id holding a large share of
+    the attribute rows still spreads its pairs over many tasks.  The ids
+    without attributes come from an anti join of the two distinct id columns,
+    which collapse repeated ids map-side; the full listing and attribute rows
+    are each shuffled once, as in a plain left join.
     """
-    return apartments.join(attributes, on="id", how="left").select(
-        *LISTING_COLUMNS, *ATTRIBUTE_COLUMNS
-    )
+    keyed = apartments.where(F.col("id").isNotNull())
+    no_attributes = [F.lit(None).cast(attributes.schema[c].dataType).alias(c) for c in ATTRIBUTE_COLUMNS]
+    bare_ids = keyed.select("id").distinct().join(attributes.select("id").distinct(), "id", "left_anti")
+    right = attributes.select("id", *ATTRIBUTE_COLUMNS).unionByName(bare_ids.select("id", *no_attributes))
+    matched = keyed.join(right, on="id", how="inner").select(*LISTING_COLUMNS, *ATTRIBUTE_COLUMNS)
+    unkeyed = apartments.where(F.col("id").isNull()).select(*LISTING_COLUMNS, *no_attributes)
+    return matched.unionByName(unkeyed)
 
 
 def build_dim_apartments(apartments: DataFrame, attributes: DataFrame) -> DataFrame:

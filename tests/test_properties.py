@@ -115,3 +115,22 @@ def test_trailing_median_pads_missing_periods_with_zeros(spark, case):
     df = spark.createDataFrame([(values,)], "v array<bigint>")
     got = df.select(_trailing_median(F.col("v"), length).alias("m")).first().m
     assert got == statistics.median(values + [0] * (length - len(values)))
+
+
+@SETTINGS
+@given(
+    st.lists(st.one_of(st.none(), st.integers(1, 6)), min_size=1, max_size=12),
+    st.lists(st.tuples(st.integers(1, 8), st.sampled_from(["a", "b", None])), max_size=12),
+)
+def test_listing_join_equals_a_plain_left_join(spark, listing_ids, attribute_rows):
+    from collections import Counter
+
+    listing_rows = [(i, f"t{n}", None, None, None, None, True, "2024-01-01 00:00:00") for n, i in enumerate(listing_ids)]
+    listings_df = spark.createDataFrame(listing_rows, schemas.APARTMENTS)
+    attribute_df = spark.createDataFrame(
+        [(i, c) + (None,) * (len(schemas.APARTMENT_ATTRIBUTES.fields) - 2) for i, c in attribute_rows],
+        schemas.APARTMENT_ATTRIBUTES,
+    )
+    got = curate.join_listing_attributes(listings_df, attribute_df)
+    plain = listings_df.join(attribute_df, on="id", how="left").select(*got.columns)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, plain.collect()))

@@ -1,9 +1,10 @@
 """Jobs stay exact when one user, one listing and one group of copies each hold a third of the rows.
 
 The skewed tables are derived from the sf0.01 tables: a third of the bookings
-and viewings are moved to one hot user, another third to one hot listing, and
+and viewings are moved to one hot user, another third to one hot listing,
 copies of a single confirmed booking are added until they make up a third of
-all bookings.
+all bookings, and copies of one listing's attribute row until they make up a
+third of the attribute rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from helpers import TABLES, assert_same_rows, duck
 from test_reference_sql import CASES
 
 SKEW_SENSITIVE = [
+    "join_listing_attributes",
+    "build_dim_apartments",
+    "avg_listing_price_weekly",
     "repeat_customers",
     "repeat_customer_rate",
     "flag_repeat_bookings",
@@ -43,7 +47,7 @@ def skewed(data_dir) -> Path:
     out = Path(tempfile.mkdtemp(prefix="lodgeflow-skew-"))
     con = duckdb.connect()
     for name in TABLES:
-        if name not in ("bookings", "user_viewing"):
+        if name not in ("bookings", "user_viewing", "apartment_attributes"):
             con.execute(f"COPY (SELECT * FROM read_parquet('{source / name}.parquet')) TO '{out / name}.parquet' (FORMAT parquet)")
     hot = con.execute(
         f"SELECT min(user_id), min(apartment_id) FROM read_parquet('{source}/bookings.parquet')"
@@ -62,6 +66,15 @@ def skewed(data_dir) -> Path:
              range({copies})
     """)
     con.execute(f"COPY b TO '{out}/bookings.parquet' (FORMAT parquet)")
+    con.execute(f"CREATE TABLE t AS SELECT * FROM read_parquet('{source}/apartment_attributes.parquet')")
+    attribute_copies = con.execute("SELECT count(*) // 2 FROM t").fetchone()[0]
+    con.execute(f"""
+        INSERT INTO t
+        SELECT c.* FROM (SELECT * FROM t WHERE id IN (SELECT id FROM read_parquet('{source}/apartments.parquet'))
+                         ORDER BY id LIMIT 1) AS c,
+             range({attribute_copies})
+    """)
+    con.execute(f"COPY t TO '{out}/apartment_attributes.parquet' (FORMAT parquet)")
     con.execute(f"""
         COPY (SELECT * REPLACE (
                   CASE WHEN hash(user_id, viewed_at) % 3 = 0 THEN {hot[0]} ELSE user_id END AS user_id,
@@ -82,6 +95,11 @@ def test_skew_is_planted(skewed):
     """).fetchone()
     assert top_copies * 3 >= total - 3
     assert top_user * 5 >= total and top_listing * 3 >= total
+    attributes, top_attribute = con.execute(
+        "SELECT (SELECT count(*) FROM apartment_attributes), "
+        "(SELECT max(n) FROM (SELECT count(*) AS n FROM apartment_attributes GROUP BY id))"
+    ).fetchone()
+    assert top_attribute * 3 >= attributes - 3
 
 
 @pytest.mark.parametrize("name", SKEW_SENSITIVE)
