@@ -90,13 +90,16 @@ def join_listing_attributes(apartments: DataFrame, attributes: DataFrame) -> Dat
     can split a skewed key on either side of an inner join, but only the
     preserved side of a left join, so a listing id holding a large share of
     the attribute rows still spreads its pairs over many tasks.  The ids
-    without attributes come from an anti join of the two distinct id columns,
-    which collapse repeated ids map-side; the full listing and attribute rows
-    are each shuffled once, as in a plain left join.
+    without attributes come from one aggregation over both id columns, which
+    collapses repeated ids map-side; the full listing and attribute rows are
+    each shuffled once, as in a plain left join.
     """
     keyed = apartments.where(F.col("id").isNotNull())
     no_attributes = [F.lit(None).cast(attributes.schema[c].dataType).alias(c) for c in ATTRIBUTE_COLUMNS]
-    bare_ids = keyed.select("id").distinct().join(attributes.select("id").distinct(), "id", "left_anti")
+    ids = keyed.select("id", F.lit(False).alias("_attributed")).unionByName(
+        attributes.select("id", F.lit(True).alias("_attributed"))
+    )
+    bare_ids = ids.groupBy("id").agg(F.max("_attributed").alias("_attributed")).where(~F.col("_attributed"))
     right = attributes.select("id", *ATTRIBUTE_COLUMNS).unionByName(bare_ids.select("id", *no_attributes))
     matched = keyed.join(right, on="id", how="inner").select(*LISTING_COLUMNS, *ATTRIBUTE_COLUMNS)
     unkeyed = apartments.where(F.col("id").isNull()).select(*LISTING_COLUMNS, *no_attributes)
