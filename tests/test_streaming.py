@@ -96,7 +96,7 @@ def test_late_rows_update_their_period(spark, scratch):
     assert [(r.year, r.month, r.booked_nights) for r in second.collect()] == [(2024, 6, 6)]
 
 
-@pytest.mark.parametrize("tag", ["occupancy", "views"])
+@pytest.mark.parametrize("tag", ["occupancy", "weekly", "views"])
 def test_compacting_streams_keep_their_results(spark, data_dir, scratch, tag):
     from functools import partial
 
@@ -106,6 +106,10 @@ def test_compacting_streams_keep_their_results(spark, data_dir, scratch, tag):
         table = read_table(spark, str(data_dir / "odd"), "bookings")
         job = partial(feeds.streaming_occupancy_monthly, compact_every=2)
         expected = metrics.occupancy_rate_monthly(curate.build_fact_bookings(table))
+    elif tag == "weekly":
+        table = read_table(spark, str(data_dir / "odd"), "bookings")
+        job = partial(feeds.streaming_bookings_per_user_weekly, compact_every=2)
+        expected = metrics.total_bookings_per_user_weekly(curate.build_fact_bookings(table))
     else:
         table = read_table(spark, str(data_dir / "odd"), "user_viewing")
         job = partial(feeds.streaming_listing_views_daily, compact_every=2)
