@@ -6,10 +6,10 @@ a digest of the full result: one row per document, page, vector or query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import byte_bpe, packing, simhash
+from lodgeflow.llm import byte_bpe, packing, simhash, toxicity
 from lodgeflow.llm.staging import read_table, tokenizer_file
 
 
@@ -55,3 +55,22 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
         "sequence_id",
         "offset",
     )
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that has seen four fifths of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity_model(spark, docs, tables_dir)
+    return toxicity.score_documents(docs, model, score="score").select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.Model:
+    """A model of the labelled documents that are not held out for measuring it."""
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    return toxicity.train(docs.select("doc_id", "text").where(~_held_out()).join(labels, "doc_id"))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
