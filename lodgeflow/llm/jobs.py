@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import byte_bpe, packing, simhash, toxicity
+from lodgeflow.llm import byte_bpe, credentials, packing, simhash, toxicity, url_reputation
 from lodgeflow.llm.staging import read_table, tokenizer_file
 
 
@@ -74,3 +74,57 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> tox
 
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def find_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document, with what the corpus says about who holds them."""
+    found = document_credentials(read_table(spark, tables_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in credentials.KINDS),
+        F.sha2(credentials.span_list(F.col("base")), 256).alias("base_sha256"),
+        credentials.span_list(F.array_sort(F.concat("base", "added"))).alias("spans"),
+        F.size("live").alias("n_live"),
+        "repositories",
+    )
+
+
+def document_credentials(docs: DataFrame) -> DataFrame:
+    """Credentials of documents; a source owns one repository for each language it writes in."""
+    repository = F.concat_ws("/", "source", "lang")
+    return credentials.scan_documents(docs, repository=repository, owner=F.col("source"))
+
+
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's verdict by rule, else by its host's labelled pages.
+
+    The number in a page's path names the document it shows; that document's
+    labels, low quality or toxic, are the page's outcome.
+    """
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, tables_dir, "labels")
+    host, path = url_reputation.url_parts(F.col("url"))
+    shown = F.regexp_extract(path, r"/([0-9]{1,18})(?:[/.]|$)", 1)
+    outcomes = (
+        pages.select(host.alias("host"), shown.alias("shown"))
+        .where("shown != ''")
+        .select("host", F.col("shown").cast("long").alias("doc_id"))
+        .join(labels, "doc_id")
+        .select("host", F.greatest(1 - F.col("quality"), F.col("toxic")).alias("bad"))
+    )
+    return url_reputation.judge_urls(pages, outcomes, URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "bad_share"
+    )
