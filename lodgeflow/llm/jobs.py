@@ -6,10 +6,13 @@ a digest of the full result: one row per document, page, vector or query.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import byte_bpe, credentials, packing, simhash, toxicity, url_reputation
+from lodgeflow.llm import bit_sliced, byte_bpe, credentials, packing, simhash, toxicity, url_reputation, warc
+from lodgeflow.session import new_run_dir
 from lodgeflow.llm.staging import read_table, tokenizer_file
 
 
@@ -128,3 +131,22 @@ def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_reputation.judge_urls(pages, outcomes, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "bad_share"
     )
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives in the shared folder, and what those archives hold."""
+    folder = new_run_dir(spark, "warc")
+    if "://" not in folder and not folder.startswith("file:"):
+        folder = f"file://{folder}"
+    records = warc.plan_records(read_table(spark, tables_dir, "pages"))
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    archives = warc.write_archives(records, folder, date)
+    return warc.read_archives(spark, archives, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the highest integer inner product for every fiftieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return bit_sliced.top_k(vectors, vectors.where("vec_id % 50 = 0"), count=5)
