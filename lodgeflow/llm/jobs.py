@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import bit_sliced, byte_bpe, credentials, packing, simhash, toxicity, url_reputation, warc
+from lodgeflow.llm import bit_sliced, byte_bpe, credentials, neighbour_graph, packing, personal_data, simhash, toxicity, url_reputation, warc
 from lodgeflow.session import new_run_dir
 from lodgeflow.llm.staging import read_table, tokenizer_file
 
@@ -150,3 +150,26 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors with the highest integer inner product for every fiftieth vector."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return bit_sliced.top_k(vectors, vectors.where("vec_id % 50 = 0"), count=5)
+
+
+def group_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every vector, among those with its label."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbour_graph.near_duplicate_vectors(vectors, least_cosine=0.93).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id")
+    )
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: exact spans, and those that the trees add."""
+    found = personal_data.scan_documents(read_table(spark, tables_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(credentials.span_list(F.col("base")), 256).alias("base_sha256"),
+        credentials.span_list(F.array_sort(F.concat("base", "added"))).alias("spans"),
+    )
