@@ -50,18 +50,18 @@ class Model:
 
     weights: dict[int, float]
     bias: float
-    max_words: int = 300_000
+    max_words: int = 150_000
 
     def __post_init__(self) -> None:
         known = self.weights.keys()
-        object.__setattr__(self, "_telling", Memo(lambda word: frozenset(word_ngrams(word) & known), self.max_words))
+        object.__setattr__(self, "_telling", Memo(lambda word: tuple(word_ngrams(word) & known), self.max_words))
 
     def __reduce__(self):
         return Model, (self.weights, self.bias, self.max_words)
 
     def score(self, text: str) -> float:
         """The probability that a whole text is toxic."""
-        found = frozenset().union(*map(self._telling.__getitem__, text_words(text)))
+        found = set().union(*map(self._telling.__getitem__, text_words(text)))
         margin = self.bias + math.fsum(map(self.weights.__getitem__, found))
         return 1 / (1 + math.exp(-max(min(margin, 500.0), -500.0)))
 
@@ -135,9 +135,9 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", max_row
 
     @F.arrow_udf("binary")
     def hashes(texts: pa.Array) -> pa.Array:
-        known = Memo(word_ngrams, 50_000)
-        found = (set().union(*map(known.__getitem__, text_words(item))) for item in texts.to_pylist())
-        return pa.array([np.fromiter(ngrams, np.uint32, len(ngrams)).tobytes() for ngrams in found], pa.binary())
+        known = Memo(lambda word: np.fromiter(word_ngrams(word), np.uint32).tobytes(), 50_000)
+        found = (b"".join(map(known.__getitem__, text_words(item))) for item in texts.to_pylist())
+        return pa.array([np.unique(np.frombuffer(ngrams, np.uint32)).tobytes() for ngrams in found], pa.binary())
 
     def fitted(batches):
         rows, marks = [], []
