@@ -17,12 +17,12 @@ from pyspark.sql.types import DateType
 # Day-first pattern of every day text in the source tables.
 DAY_FIRST_PATTERN = "dd/MM/yyyy"
 # Two-digit day, two-digit month, four-digit year and nothing else.
-DAY_FIRST_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DAY_FIRST_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 # Viewing times: 'yyyy-MM-dd HH:mm:ss', or 'T' for the space with an optional
 # fraction of seconds.
-VIEW_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ ][0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)$"
+VIEW_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ ][0-9]{2}:[0-9]{2}:[0-5][0-9]|T[0-9]{2}:[0-9]{2}:[0-5][0-9]([.][0-9]+)?)\z"
 # Listing modification stamps: 'yyyy-MM-dd HH:mm:ss'.
-STAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+STAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions.sizing import broadcast_if_small
 
-# Exact type for source amounts, which are whole cents.
-CENTS = "decimal(18,2)"
+# Exact types of amounts: summed to the cent for revenue, and with fractions of a cent for means.
+CENTS = "decimal(28,2)"
+FRACTIONS = "decimal(28,6)"
 # Working type for an amount read as its shortest decimal text before a rate is applied.
 AMOUNT = "decimal(22,8)"
 
@@ -24,9 +25,20 @@ def clean_currency(c: str | Column) -> Column:
 
 
 def cents(c: str | Column) -> Column:
-    """An amount as an exact decimal to the cent."""
+    """An amount as an exact decimal to the cent; an error if it is too large for one."""
+    return _fitting(c, CENTS)
+
+
+def fractional_amount(c: str | Column) -> Column:
+    """An amount as an exact decimal with six places; an error if it is too large for one."""
+    return _fitting(c, FRACTIONS)
+
+
+def _fitting(c: str | Column, kind: str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
-    return c.try_cast(CENTS)
+    exact = c.try_cast(kind)
+    lost = c.isNotNull() & exact.isNull() & ~F.isnan(c.cast("double"))
+    return F.when(lost, F.raise_error(F.concat(F.lit(f"amount does not fit {kind}: "), c.cast("string")))).otherwise(exact)
 
 
 def exact_amount(c: Column) -> Column:
@@ -35,8 +47,15 @@ def exact_amount(c: Column) -> Column:
 
 
 def convert_amount(amount: Column, rate: Column) -> Column:
-    """``amount * rate`` rounded half away from zero to cents, computed in decimal."""
-    return F.round(exact_amount(amount) * rate, 2)
+    """``amount * rate`` rounded half away from zero to cents, as a decimal.
+
+    The product is exact unless the amount is too large for the working type;
+    then it is computed in double, whose rounding such amounts carry anyway.
+    """
+    return F.coalesce(
+        F.round(exact_amount(amount) * rate, 2).cast(CENTS),
+        F.round(amount.cast("double") * rate.cast("double"), 2).try_cast(CENTS),
+    )
 
 
 def with_rate(df: DataFrame, rates: DataFrame, currency_col: str, rate_col: str = "_rate") -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional minus sign and digits only.
-INTEGER_SHAPE = r"^-?[0-9]+$"
+INTEGER_SHAPE = r"^-?[0-9]+\z"
 # Optional minus sign, digits, and an optional decimal point followed by digits.
-DECIMAL_SHAPE = r"^-?[0-9]+([.][0-9]+)?$"
+DECIMAL_SHAPE = r"^-?[0-9]+([.][0-9]+)?\z"
 # Flag words, compared ignoring case.
 TRUE_WORDS = ("true", "yes", "1")
 FALSE_WORDS = ("false", "no", "0")

@@ -217,7 +217,7 @@ UNION ALL SELECT 'dim_apartments', COUNT(*) FROM apartments AS a LEFT JOIN apart
 METRIC_SQL = {
     "avg_listing_price_weekly": metrics.AVG_LISTING_PRICE_WEEKLY_SQL,
     "occupancy_rate_monthly": metrics.OCCUPANCY_RATE_MONTHLY_SQL,
-    "repeat_customer_rate": metrics.REPEAT_CUSTOMER_RATE_SQL,
+    "repeat_customer_rate": metrics.BOOKING_DAYS_SQL,
     "total_bookings_per_user_weekly": metrics.TOTAL_BOOKINGS_PER_USER_WEEKLY_SQL,
     "avg_booking_duration_monthly": metrics.AVG_BOOKING_DURATION_MONTHLY_SQL,
     "most_popular_locations_weekly": metrics.MOST_POPULAR_LOCATIONS_WEEKLY_SQL,

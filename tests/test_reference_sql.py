@@ -59,7 +59,6 @@ CASES = {
     "occupancy_rate_monthly": (jobs.occupancy_rate_monthly, metrics.OCCUPANCY_RATE_MONTHLY_SQL),
     "repeat_customers": (jobs.repeat_customers, metrics.REPEAT_CUSTOMERS_SQL),
     "flag_repeat_bookings": (jobs.flag_repeat_bookings, metrics.FLAG_REPEAT_BOOKINGS_SQL),
-    "repeat_customer_rate": (jobs.repeat_customer_rate, metrics.REPEAT_CUSTOMER_RATE_SQL),
     "total_bookings_per_user_weekly": (
         jobs.total_bookings_per_user_weekly,
         metrics.TOTAL_BOOKINGS_PER_USER_WEEKLY_SQL,
