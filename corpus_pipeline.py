@@ -23,17 +23,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group.
+
+    Rows that share an id count as one document, which goes only if each of them
+    repeats another document.  Rows without an id stay.
+    """
     groups = simhash.near_duplicate_groups(docs, shingle_words=4)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeats = groups.groupBy("doc_id").agg(F.every(F.col("doc_id") != F.col("component_id")).alias("gone"))
+    return docs.join(repeats.where("gone").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with live-looking credentials masked and ``n_chars`` measured again."""
-    live = jobs.document_credentials(docs).where(F.size("live") > 0).select("doc_id", "live")
+    """All documents, with live-looking credentials masked and ``n_chars`` measured again.
+
+    What is found in one of the rows that share an id, or have none, is masked in all of them.
+    """
+    found = jobs.document_credentials(docs).where(F.size("live") > 0)
+    live = found.groupBy(F.col("doc_id").alias("holder")).agg(
+        F.array_distinct(F.flatten(F.collect_list("live"))).alias("live")
+    )
     masked = credentials.redact(F.col("text"), F.col("live"))
     changed = F.col("live").isNotNull()
-    joined = docs.join(live, "doc_id", "left").withColumn("text", F.when(changed, masked).otherwise(F.col("text")))
+    joined = docs.join(live, F.col("doc_id").eqNullSafe(F.col("holder")), "left").withColumn("text", F.when(changed, masked).otherwise(F.col("text")))
     return joined.withColumn(
         "n_chars", F.when(changed, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
     ).select(docs.columns)

@@ -81,7 +81,8 @@ def scan_documents(
     owners have.  ``live`` lists the values, of either, that so few owners have.
     ``repositories`` gives the most repositories that share a value of the
     document.  A null text is empty and has no spans; a null owner or repository
-    counts as one of its own.
+    counts as one of its own.  Every row gets its own result, so ids may repeat
+    or be null.
     """
     content = whole_text(text)
     kinds = [
@@ -89,6 +90,7 @@ def scan_documents(
     ]
     others = pattern_spans(content, OWNED, len(KINDS), _CANDIDATE, 0, 20)
     found = docs.select(
+        F.monotonically_increasing_id().alias("row"),
         F.col(doc_id).alias("doc_id"),
         F.coalesce(owner.cast("string"), F.lit("")).alias("owner"),
         F.coalesce(repository.cast("string"), F.lit("")).alias("repository"),
@@ -106,7 +108,7 @@ def scan_documents(
     )
     found = stage(found, "credential-candidates")
     candidates = found.select(
-        "doc_id", "owner", "repository", F.explode(F.concat("base", "others")).alias("span")
+        "row", "owner", "repository", F.explode(F.concat("base", "others")).alias("span")
     ).select("*", F.sha2("span.value", 256).alias("hash"))
     # One row per value, owner and repository before anything is counted, however often it is copied.
     holders = candidates.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one"))
@@ -116,12 +118,12 @@ def scan_documents(
     )
     judged = candidates.join(stage(spread, "credential-owners"), "hash")
     owned = F.col("owners") < copied_owners
-    verdicts = judged.groupBy("doc_id").agg(
+    verdicts = judged.groupBy("row").agg(
         F.array_sort(F.collect_list(F.when(owned & (F.col("span.kind") == OWNED), F.col("span")))).alias("added"),
         F.array_sort(F.collect_set(F.when(owned, F.col("span.value")))).alias("live"),
         F.max("repositories").alias("repositories"),
     )
-    return found.select("doc_id", "base").join(verdicts, "doc_id", "left").select(
+    return found.select("row", "doc_id", "base").join(verdicts, "row", "left").select(
         "doc_id",
         "base",
         F.coalesce("added", F.array().cast(f"array<{_SPAN}>")).alias("added"),

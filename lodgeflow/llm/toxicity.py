@@ -27,6 +27,9 @@ NGRAM_LENGTHS = (3, 4, 5, 6)
 # Most labelled rows a model is fitted on; beyond it an even sample by id is taken.
 MAX_TRAINING_ROWS = 8_000
 
+# Log-odds of every text when there is nothing to learn from.
+UNTRAINED_BIAS = -1.0
+
 _MODEL_SCHEMA = "ngrams binary, weights binary, bias double"
 
 
@@ -127,7 +130,8 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", max_row
     """A model of the rows whose label is 0 or 1.
 
     Texts become n-gram hashes where they lie; one task fits the model on those
-    of about ``max_rows`` rows.  Without labelled rows every text scores 0.5.
+    of about ``max_rows`` rows.  Without labelled rows nothing speaks against a
+    text, and all score the same, below one half.
     """
     usable = labelled.where(F.col(toxic).isin(0, 1))
     share = max_rows / max(usable.count(), 1)
@@ -144,6 +148,8 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", max_row
         for batch in batches:
             rows += [np.frombuffer(item, np.uint32) for item in batch.column(0).to_pylist()]
             marks += batch.column(1).to_pylist()
+        if not rows:
+            return
         ngrams, weights, bias = fit(rows, np.array(marks, np.float64))
         yield pa.RecordBatch.from_pydict({"ngrams": [ngrams.tobytes()], "weights": [weights.tobytes()], "bias": [bias]})
 
@@ -152,7 +158,7 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", max_row
     )
     row = sample.repartition(1).mapInArrow(fitted, _MODEL_SCHEMA).first()
     if row is None:
-        return Model({}, 0.0)
+        return Model({}, UNTRAINED_BIAS)
     ngrams, weights = np.frombuffer(row["ngrams"], np.uint32), np.frombuffer(row["weights"], np.float64)
     return Model(dict(zip(ngrams.tolist(), weights.tolist())), row["bias"])
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import bit_sliced, credentials, neighbour_graph, simhash, url_reputation
+import corpus_pipeline
+from lodgeflow.llm import bit_sliced, credentials, neighbour_graph, simhash, toxicity, url_reputation
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, fingerprint string"
 
@@ -59,3 +60,30 @@ def test_urls(spark):
         3: ("", "", None, "allow"),
         4: ("bad.org", "", None, "block"),
     }
+
+
+def test_credentials_of_repeated_and_missing_ids(spark):
+    rows = [(1, "token = abcdefgh12345678"), (1, "token = abcdefgh12345678"), (1, "plain"), (None, "secret: zyxwvuts987")]
+    docs = spark.createDataFrame([(n, text, "en", "s", 1, "x") for n, text in rows], DOCS)
+    found = credentials.scan_documents(docs, F.col("source"), F.col("source")).collect()
+    want = [(None, ["zyxwvuts987"]), (1, []), (1, ["abcdefgh12345678"]), (1, ["abcdefgh12345678"])]
+    assert sorted(((r["doc_id"], r["live"]) for r in found), key=str) == sorted(want, key=str)
+
+
+def test_nothing_is_toxic_without_labels(spark):
+    docs = spark.createDataFrame([(1, "any words", 1)], "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.limit(0))
+    assert toxicity.score_documents(docs, model).where("toxicity < 0.5").count() == 1
+
+
+def test_pipeline_stages_with_odd_rows(spark):
+    long = " ".join(f"w{n}" for n in range(400))
+    rows = [(1, long), (2, long + " end"), (2, "password: hunter2hunter2"), (3, long), (None, "secret: zyxwvuts987"), (4, None), (4, None)]
+    docs = spark.createDataFrame([(n, text, "en", "s", 1) for n, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "2", "2", "4", "4", "None"]
+    masked = corpus_pipeline.mask_secrets(spark, docs, "")
+    assert masked.columns == docs.columns and masked.count() == len(rows)
+    assert {r["text"] for r in masked.where("doc_id is null or doc_id = 2").collect()} == {
+        long + " end", "password: [SECRET]", "secret: [SECRET]"
+    }
