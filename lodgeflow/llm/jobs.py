@@ -48,8 +48,7 @@ def pack_corpus(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     with open(tokenizer_file("word_bpe_49k.json", tokenizer_dir), encoding="utf-8") as file:
         tokenizer = packing.WordTokenizer(file.read())
-    tokenized = packing.tokenize_documents(docs.select("doc_id", "text"), tokenizer, end_id=2)
-    return packing.pack_documents(tokenized).select(
+    return packing.pack_documents(docs, tokenizer, end_id=2).select(
         "doc_id",
         "start",
         "length",

@@ -35,14 +35,19 @@ _STOPS = (",", ".")
 
 
 class WordTokenizer:
-    """A vocabulary whose words never span white space, so words are encoded once each."""
+    """A vocabulary whose words never span white space, so known words need no second encoding.
 
-    def __init__(self, vocabulary: str, max_words: int = 700_000):
+    At most about twice ``max_words`` words are known at a time: a full table
+    becomes the old one, from which words still in use move to the next.
+    """
+
+    def __init__(self, vocabulary: str, max_words: int = 250_000):
         self.vocabulary, self.max_words = vocabulary, max_words
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         (self._break_id,) = self._ids(_BREAK)
         self._known: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
 
     def __reduce__(self):
         return WordTokenizer, (self.vocabulary, self.max_words)
@@ -50,10 +55,16 @@ class WordTokenizer:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _unknown(self, words: set[str]) -> set[str]:
+        missing = words.difference(self._known)
+        kept = {word: self._old[word] for word in missing if word in self._old}
+        self._known.update(kept)
+        return missing.difference(kept)
+
     def _learn(self, words: set[str]) -> None:
         # A sign after a letter or digit is a match of its own, so "word," needs only "word" and ",".
         stopped = {word for word in words if word[-1:] in _STOPS and word[-2:-1].isalnum()}
-        stems = {word[:-1] for word in stopped}.union(_STOPS, words - stopped).difference(self._known)
+        stems = self._unknown({word[:-1] for word in stopped}.union(_STOPS, words - stopped))
         odd = {word for word in stems if _BREAK in word}
         for word in odd:
             self._known[word] = self._ids(word).tobytes()
@@ -71,27 +82,11 @@ class WordTokenizer:
         """Ids of whole texts as little-endian unsigned 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self._known) > self.max_words:
-            self._known.clear()
-        self._learn(set().union(*split).difference(self._known))
+            self._old, self._known = self._known, {}
+        self._learn(self._unknown(set().union(*split)))
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 
-def tokenize_documents(df: DataFrame, tokenizer: WordTokenizer, end_id: int, text: str = "text") -> DataFrame:
-    """``df`` with each whole text's ids and then ``end_id`` in the binary column ``token_ids``."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    shared = df.sparkSession.sparkContext.broadcast(tokenizer)
-    end = end_id.to_bytes(4, "little")
-
-    @F.arrow_udf("binary")
-    def tokenize(texts: pa.Array) -> pa.Array:
-        ids: list[bytes] = []
-        for at in range(0, len(texts), 256):
-            ids += [packed + end for packed in shared.value.encode(texts.slice(at, 256).to_pylist())]
-        return pa.array(ids, pa.binary())
-
-    return df.withColumn("token_ids", tokenize(whole_text(text)))
-
-
 @dataclass(frozen=True, slots=True)
 class Piece:
     """A run of one document's packed ids: where it starts there, and the document's length."""
@@ -201,12 +196,13 @@ def pack(documents: Iterator[tuple[int | None, bytes]], window: int = WINDOW) ->
     """Sequences of pieces, from documents as (id, packed ids)."""
     pool = Pool(window)
     for doc_id, ids in documents:
-        rest = Piece(doc_id, 0, ids, len(ids) // 4)
-        while len(rest) >= window:
-            full, rest = rest.cut(window)
-            yield [full]
-        if rest.ids:
-            pool.add(rest)
+        total = len(ids) // 4
+        for start in range(0, total, window):
+            piece = Piece(doc_id, start, ids[4 * start : 4 * (start + window)], total)
+            if len(piece) == window:
+                yield [piece]
+            else:
+                pool.add(piece)
         if pool.size >= POOL_MOST:
             while pool.size > POOL_LEAST:
                 yield pool.fill()
@@ -218,13 +214,16 @@ def pack(documents: Iterator[tuple[int | None, bytes]], window: int = WINDOW) ->
             yield from in_powers_of_two(sequence)
 
 
-def pack_documents(df: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", ids: str = "token_ids") -> DataFrame:
-    """One row per piece of every document's packed ids, with its place in a sequence.
+def pack_documents(
+    df: DataFrame, tokenizer: WordTokenizer, end_id: int, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row per piece of every document's ids, with its place in a sequence.
 
-    Every task packs the documents of its own partition, so nothing is shuffled
-    and memory is bounded by the pool.  All sequences hold ``window`` ids, but
-    for the last few of each task, whose lengths are powers of two.  Documents
-    without ids have no pieces.  Columns: ``doc_id``, ``start`` (ids of the
+    A document's ids are those of its whole text, empty for null, and then
+    ``end_id``.  Every task tokenises and packs the documents of its own
+    partition, a few hundred at a time, so nothing is shuffled and memory is
+    bounded by the pool and the tokenizer's known words.  All sequences hold ``window`` ids, but
+    for the last few of each task, whose lengths are powers of two.  Columns: ``doc_id``, ``start`` (ids of the
     document before the piece), ``length``, ``ids``, ``doc_tokens``,
     ``sequence_id`` and ``offset``.
     """
@@ -240,11 +239,16 @@ def pack_documents(df: DataFrame, window: int = WINDOW, doc_id: str = "doc_id",
         ]
     )
 
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    shared = df.sparkSession.sparkContext.broadcast(tokenizer)
+    end = end_id.to_bytes(4, "little")
+
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                yield from zip(part.column(0).to_pylist(), (ids or b"" for ids in part.column(1).to_pylist()))
+                encoded = shared.value.encode(part.column(1).to_pylist())
+                yield from zip(part.column(0).to_pylist(), (ids + end for ids in encoded))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
@@ -261,7 +265,7 @@ def pack_documents(df: DataFrame, window: int = WINDOW, doc_id: str = "doc_id",
         if rows:
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), schema.types)), schema=schema)
 
-    return df.select(F.col(doc_id).cast("long"), F.col(ids)).mapInArrow(
+    return df.select(F.col(doc_id).cast("long"), whole_text(text).alias("text")).mapInArrow(
         placed,
         "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
     )

@@ -97,3 +97,17 @@ def test_toxicity_learns_a_word():
     model = toxicity.Model(dict(zip(ngrams.tolist(), weights.tolist())), bias)
     assert model.score("unseen blarghish") > 0.5 > model.score("unseen prose")
     assert 0 <= model.score("") < 0.5
+
+
+def test_known_words_encode_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    whole, chance = Tokenizer.from_str(vocabulary), random.Random(6)
+    whole.encode_special_tokens = True
+    own = packing.WordTokenizer(vocabulary, max_words=50)  # few enough for words to be forgotten and met again
+    for _ in range(60):
+        texts = [" ".join("".join(chance.choices("abcé1.,'■", k=chance.randint(0, 4))) for _ in range(12)) for _ in range(5)]
+        for text, ids in zip(texts, own.encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
