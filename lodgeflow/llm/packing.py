@@ -10,18 +10,20 @@ earlier integers gives how many pieces of each length the best sum takes.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lodgeflow.llm.caching import Memo
 from lodgeflow.llm.staging import whole_text
 
 WINDOW = 4096
@@ -29,62 +31,46 @@ WINDOW = 4096
 # Pieces a task holds before it fills windows, and how many it keeps for later ones.
 POOL_MOST, POOL_LEAST = 4096, 2048
 
-# A sign that is one id wherever it stands alone, put between words that are encoded together.
-_BREAK = "■"
-_STOPS = (",", ".")
+# Words of western letters and then signs, as most are: the split pattern makes one match of each part.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+
+# Byte-level vocabularies write a byte without a visible sign of its own as a letter from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_SIGNS = {byte: 0x100 + at for at, byte in enumerate(sorted(set(range(0x100)) - _VISIBLE))}
 
 
 class WordTokenizer:
     """A vocabulary whose words never span white space, so known words need no second encoding.
 
-    At most about twice ``max_words`` words are known at a time: a full table
-    becomes the old one, from which words still in use move to the next.
+    The vocabulary lower-cases, splits by its pattern and merges bytes.  Plain
+    words go to the merging step as they are; all others take the whole way.
     """
 
-    def __init__(self, vocabulary: str, max_words: int = 250_000):
+    def __init__(self, vocabulary: str, max_words: int = 400_000):
         self.vocabulary, self.max_words = vocabulary, max_words
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        (self._break_id,) = self._ids(_BREAK)
-        self._known: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}
+        self._merge = self._tokenizer.model.tokenize
+        self._known = Memo(self._ids, max_words)
 
     def __reduce__(self):
         return WordTokenizer, (self.vocabulary, self.max_words)
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _unknown(self, words: set[str]) -> set[str]:
-        missing = words.difference(self._known)
-        kept = {word: self._old[word] for word in missing if word in self._old}
-        self._known.update(kept)
-        return missing.difference(kept)
-
-    def _learn(self, words: set[str]) -> None:
-        # A sign after a letter or digit is a match of its own, so "word," needs only "word" and ",".
-        stopped = {word for word in words if word[-1:] in _STOPS and word[-2:-1].isalnum()}
-        stems = self._unknown({word[:-1] for word in stopped}.union(_STOPS, words - stopped))
-        odd = {word for word in stems if _BREAK in word}
-        for word in odd:
-            self._known[word] = self._ids(word).tobytes()
-        ordered = list(stems - odd)
-        for at in range(0, len(ordered), 1000):
-            some = ordered[at : at + 1000]
-            ids = self._ids(f" {_BREAK} ".join(some))
-            packed, ends = ids.tobytes(), np.append(np.nonzero(ids == self._break_id)[0], len(ids)).tolist()
-            for word, start, end in zip(some, [0, *(end + 1 for end in ends)], ends):
-                self._known[word] = packed[4 * start : 4 * end]
-        for word in stopped:
-            self._known[word] = self._known[word[:-1]] + self._known[word[-1]]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > self.max_words:
-            self._old, self._known = self._known, {}
-        self._learn(self._unknown(set().union(*split)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+    def _ids(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if plain is None:
+            return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        letters, signs = plain.groups()
+        if letters and signs:  # few signs end many words
+            return self._ids(letters) + self._known[signs]
+        part = word.lower()
+        if not part.isascii():
+            part = part.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        return array("I", [token.id for token in self._merge(part)]).tobytes() if part else b""
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text as little-endian unsigned 32-bit integers."""
+        return b"".join(map(self._known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @dataclass(frozen=True, slots=True)
@@ -221,11 +207,11 @@ def pack_documents(
 
     A document's ids are those of its whole text, empty for null, and then
     ``end_id``.  Every task tokenises and packs the documents of its own
-    partition, a few hundred at a time, so nothing is shuffled and memory is
-    bounded by the pool and the tokenizer's known words.  All sequences hold ``window`` ids, but
-    for the last few of each task, whose lengths are powers of two.  Columns: ``doc_id``, ``start`` (ids of the
-    document before the piece), ``length``, ``ids``, ``doc_tokens``,
-    ``sequence_id`` and ``offset``.
+    partition, one at a time, so nothing is shuffled and memory is bounded by the
+    pool and the tokenizer's known words.  All sequences hold ``window`` ids,
+    but for the last few of each task, whose lengths are powers of two.
+    Columns: ``doc_id``, ``start`` (ids of the document before the piece),
+    ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset``.
     """
     schema = pa.schema(
         [
@@ -245,10 +231,8 @@ def pack_documents(
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                encoded = shared.value.encode(part.column(1).to_pylist())
-                yield from zip(part.column(0).to_pylist(), (ids + end for ids in encoded))
+            for row, content in zip(*batch.columns):
+                yield row.as_py(), shared.value.encode(content.as_py()) + end
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []

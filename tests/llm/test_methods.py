@@ -108,6 +108,6 @@ def test_known_words_encode_like_whole_texts():
     whole.encode_special_tokens = True
     own = packing.WordTokenizer(vocabulary, max_words=50)  # few enough for words to be forgotten and met again
     for _ in range(60):
-        texts = [" ".join("".join(chance.choices("abcé1.,'■", k=chance.randint(0, 4))) for _ in range(12)) for _ in range(5)]
-        for text, ids in zip(texts, own.encode(texts)):
-            assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        for letters in ("abcé1.,'■", "sTÉßàÿµªİΣ\u0301\u00ad1#$^|`~'\t"):
+            text = " ".join("".join(chance.choices(letters, k=chance.randint(0, 4))) for _ in range(60))
+            assert np.frombuffer(own.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
