@@ -11,6 +11,7 @@ settings and adds the recommended ones (``lodgeflow.session``).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 from collections.abc import Callable
@@ -22,12 +23,12 @@ from lodgeflow.session import build_session
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every job in ``lodgeflow.plans.jobs`` that takes ``(spark, tables_dir)``, by name."""
+    """Every job in ``lodgeflow.plans.jobs`` that takes ``(spark, tables_dir)`` and perhaps options, by name."""
     found = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
+        if list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]:
             found[name] = fn
     return found
 
@@ -46,6 +47,10 @@ def _parser() -> argparse.ArgumentParser:
         choices=["errorifexists", "overwrite", "append"],
         help="what to do when --out already holds data (default: stop with an error)",
     )
+    run.add_argument("--role", help="role whose rows a job extracts")
+    run.add_argument(
+        "--load-time", type=dt.datetime.fromisoformat, help="time stamped on admitted rows, as 2025-02-01T00:00:00"
+    )
     refresh = sub.add_parser("refresh", help="sources to raw, curated and metric layers, in order")
     refresh.add_argument("--sources", required=True, help="folder holding <name>.parquet source tables")
     refresh.add_argument("--warehouse", required=True, help="root folder of the raw, curated and metric layers")
@@ -63,9 +68,18 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.command == "run" and args.job not in found:
         print(f"unknown job {args.job!r}; see `python -m lodgeflow list`", file=sys.stderr)
         return 2
+    options = {}
+    if args.command == "run":
+        for name, option in list(inspect.signature(found[args.job]).parameters.items())[2:]:
+            value = getattr(args, name, None)
+            if value is not None:
+                options[name] = value
+            elif option.default is option.empty:
+                print(f"{args.job} needs --{name.replace('_', '-')}", file=sys.stderr)
+                return 2
     session = spark or build_session(f"lodgeflow-{args.command}", args.master)
     if args.command == "run":
-        found[args.job](session, args.tables).write.mode(args.mode).parquet(args.out)
+        found[args.job](session, args.tables, **options).write.mode(args.mode).parquet(args.out)
     else:
         report = layers.refresh_warehouse(session, layers.parquet_sources(session, args.sources), args.warehouse)
         for row in report.collect():

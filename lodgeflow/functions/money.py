@@ -76,6 +76,12 @@ def safe_percentage(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double") * F.lit(100.0), den.cast("double"))
 
 
-def exact_mean(amount: Column) -> Column:
-    """Aggregate: mean of a decimal amount, summed exactly and divided once as double; NULL when none."""
-    return F.try_divide(F.sum(amount).cast("double"), F.count(amount).cast("double"))
+def exact_mean(amount: Column, weight: Column | None = None) -> Column:
+    """Aggregate: mean of a decimal amount, summed exactly and divided once as double; NULL when none.
+
+    With a ``weight``, a whole number, each amount counts that many times.
+    """
+    if weight is None:
+        return F.try_divide(F.sum(amount).cast("double"), F.count(amount).cast("double"))
+    counted = F.sum(F.when(amount.isNotNull(), weight))
+    return F.try_divide(F.sum(amount * weight).cast("double"), counted.cast("double"))

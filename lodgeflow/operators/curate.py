@@ -115,6 +115,28 @@ def build_dim_apartments(apartments: DataFrame, attributes: DataFrame) -> DataFr
     )
 
 
+def weigh_listings(apartments: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Listing rows with their calendar parts and ``dimension_rows``, how often each is in the listing dimension.
+
+    A listing row is in the dimension once for each of its attribute rows, or
+    once without any.  Metrics that need no attribute column weight by that
+    number, so no listing is paired with its attribute rows.
+    """
+    rows = attributes.groupBy("id").agg(F.count(F.lit(1)).alias("dimension_rows")).hint("rebalance")
+    created = to_day("listing_created_on", dict(apartments.dtypes)["listing_created_on"])
+    return (
+        apartments.join(rows, on="id", how="left")
+        .withColumns({"dimension_rows": F.coalesce("dimension_rows", F.lit(1)), "listing_created_on": created})
+        .withColumns(calendar_parts(F.col("listing_created_on")))
+    )
+
+
+def listing_locations(apartments: DataFrame, attributes: DataFrame) -> DataFrame:
+    """The distinct locations (``id``, ``cityname``, ``state``) that the listing dimension holds."""
+    places = attributes.select("id", "cityname", "state").distinct()
+    return places.join(apartments.select("id"), on="id", how="left_semi")
+
+
 def filter_active_listings(dim: DataFrame) -> DataFrame:
     """Listing rows whose active flag is true; false and NULL are dropped."""
     return dim.where(F.col("is_active"))

@@ -96,11 +96,10 @@ def check_primary_key(df: DataFrame, keys: list[str]) -> DataFrame:
 def check_foreign_key(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
     """Child rows, repeats kept, whose non-NULL key matches no parent key.
 
-    Parent keys are made distinct first: copies of a parent row collapse by
-    partial aggregation before the shuffle, and the aggregate's partitioning
-    on the key is the one the join needs, so no extra shuffle is added.
+    Both sides reach the join by a plain shuffle on the key, so adaptive
+    execution can split a key that holds many child rows.
     """
-    keys = parent.select(F.col(parent_key).alias("_parent_key")).distinct()
+    keys = parent.select(F.col(parent_key).alias("_parent_key"))
     return child.where(F.col(child_key).isNotNull()).join(
         keys, F.col(child_key) == F.col("_parent_key"), "left_anti"
     )
@@ -120,10 +119,14 @@ def validate_bookings(bookings: DataFrame, apartments: DataFrame) -> DataFrame:
 
     Rules: ``bad_booking_date`` when the booking day does not parse,
     ``no_stay_dates`` when neither stay date parses, ``unknown_listing`` when
-    the listing id is NULL or names no listing.
+    the listing id is NULL or names no listing.  The listing ids are rebalanced,
+    so that adaptive execution can split a hot or NULL listing id in the join.
     """
-    listings = apartments.select(F.col("id").alias("_listing_id")).distinct().withColumn(
-        "_known", F.lit(True)
+    listings = (
+        apartments.select(F.col("id").alias("_listing_id"))
+        .distinct()
+        .withColumn("_known", F.lit(True))
+        .hint("rebalance")
     )
     checked = bookings.join(listings, bookings["apartment_id"] == F.col("_listing_id"), "left")
     reason = (

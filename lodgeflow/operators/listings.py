@@ -42,8 +42,11 @@ def deleted_listing_ids(listings: DataFrame) -> DataFrame:
 
 
 def cascade_delete(child: DataFrame, deleted_ids: DataFrame, on: str) -> DataFrame:
-    """Child rows whose ``on`` key is not a deleted id, unchanged; rows of unknown parents stay."""
-    gone = deleted_ids.select(F.col("id").alias("_deleted_id"))
+    """Child rows whose ``on`` key is not a deleted id, unchanged; rows of unknown parents stay.
+
+    The deleted ids are rebalanced, so that adaptive execution can split a hot key in the join.
+    """
+    gone = deleted_ids.select(F.col("id").alias("_deleted_id")).hint("rebalance")
     return child.join(gone, F.col(on) == F.col("_deleted_id"), "left_anti")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgeflow.operators import (
     attributes,
@@ -26,26 +27,21 @@ from lodgeflow.operators import (
 from lodgeflow.session import new_run_dir
 from lodgeflow.sources.tables import read_table, write_parquet
 
-# Session setting that holds the secret for keyed user pseudonyms, and the example
-# secret the named jobs use when the session sets none.  Real extracts set their own;
-# like any setting, it is visible in the application's configuration and plans.
+# Session setting that holds the secret for keyed user pseudonyms.  Like any setting,
+# it is visible in the application's configuration and plans.
 PSEUDONYM_SECRET_SETTING = "spark.lodgeflow.pseudonym.secret"
-PSEUDONYM_SECRET = "test-secret"
-# Role whose extract the named role-filter job produces.
-EXTRACT_ROLE = "analyst"
-# Load time stamped on admitted listing submissions by the named jobs.
-LOAD_TIME = dt.datetime(2025, 2, 1, 0, 0, 0)
 
 
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curate.build_fact_bookings(read_table(spark, tables_dir, "bookings"))
 
 
+def _listing_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables_dir, "apartments"), read_table(spark, tables_dir, "apartment_attributes")
+
+
 def _dim_apartments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return curate.build_dim_apartments(
-        read_table(spark, tables_dir, "apartments"),
-        read_table(spark, tables_dir, "apartment_attributes"),
-    )
+    return curate.build_dim_apartments(*_listing_tables(spark, tables_dir))
 
 
 # Curated star schema.
@@ -86,7 +82,8 @@ def filter_confirmed_bookings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def avg_listing_price_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.avg_listing_price_weekly(_dim_apartments(spark, tables_dir))
+    listed = curate.weigh_listings(*_listing_tables(spark, tables_dir))
+    return metrics.avg_listing_price_weekly(listed, F.col("dimension_rows"))
 
 
 def read_metric_latest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +124,7 @@ def occupancy_rate_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def most_popular_locations_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.most_popular_locations_weekly(
-        _fact(spark, tables_dir), _dim_apartments(spark, tables_dir)
+        _fact(spark, tables_dir), curate.listing_locations(*_listing_tables(spark, tables_dir))
     )
 
 
@@ -136,8 +133,9 @@ def top_performing_listings_weekly(spark: SparkSession, tables_dir: str) -> Data
 
 
 def avg_listing_price_weekly_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    listed = curate.weigh_listings(*_listing_tables(spark, tables_dir))
     return pricing.avg_listing_price_weekly_usd(
-        _dim_apartments(spark, tables_dir), read_table(spark, tables_dir, "currency_rates")
+        listed, read_table(spark, tables_dir, "currency_rates"), F.col("dimension_rows")
     )
 
 
@@ -274,23 +272,31 @@ def quarantine_bad_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Governance.
 
 
-def _pseudonym_secret(spark: SparkSession) -> str:
-    return spark.conf.get(PSEUDONYM_SECRET_SETTING, None) or PSEUDONYM_SECRET
+def _pseudonym_secret(spark: SparkSession, given: str | None) -> str:
+    secret = given or spark.conf.get(PSEUDONYM_SECRET_SETTING, None)
+    if not secret:
+        raise ValueError(f"pseudonyms need a secret: set {PSEUDONYM_SECRET_SETTING}")
+    return secret
 
 
-def pseudonymize_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bookings with ``user_id`` replaced by its keyed hash ``user_key``, under the session's secret."""
-    return governance.pseudonymize_users(read_table(spark, tables_dir, "bookings"), _pseudonym_secret(spark))
+def pseudonymize_bookings(spark: SparkSession, tables_dir: str, *, secret: str | None = None) -> DataFrame:
+    """Bookings with ``user_id`` replaced by its keyed hash ``user_key``, under ``secret`` or the session's."""
+    return governance.pseudonymize_users(
+        read_table(spark, tables_dir, "bookings"), _pseudonym_secret(spark, secret)
+    )
 
 
-def pseudonymize_viewings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pseudonymize_viewings(spark: SparkSession, tables_dir: str, *, secret: str | None = None) -> DataFrame:
     """Viewings with ``user_id`` replaced by the same keyed hash as bookings, so the two still join by user."""
-    return governance.pseudonymize_users(read_table(spark, tables_dir, "user_viewing"), _pseudonym_secret(spark))
+    return governance.pseudonymize_users(
+        read_table(spark, tables_dir, "user_viewing"), _pseudonym_secret(spark, secret)
+    )
 
 
-def filter_rows_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_rows_by_role(spark: SparkSession, tables_dir: str, *, role: str) -> DataFrame:
+    """The listing dimension as ``role`` may see it."""
     return governance.filter_rows_by_role(
-        _dim_apartments(spark, tables_dir), read_table(spark, tables_dir, "access_policy"), EXTRACT_ROLE
+        _dim_apartments(spark, tables_dir), read_table(spark, tables_dir, "access_policy"), role
     )
 
 
@@ -327,16 +333,17 @@ def assign_listing_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listings.apply_defaults(read_table(spark, tables_dir, "listing_submissions"), LOAD_TIME)
+def apply_defaults(spark: SparkSession, tables_dir: str, *, load_time: dt.datetime) -> DataFrame:
+    """Listing submissions with the columns they omit, stamped ``load_time``."""
+    return listings.apply_defaults(read_table(spark, tables_dir, "listing_submissions"), load_time)
 
 
-def admit_listing_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Admit submissions as listings, append them to a listings table, and return the admitted rows."""
+def admit_listing_submissions(spark: SparkSession, tables_dir: str, *, load_time: dt.datetime) -> DataFrame:
+    """Admit submissions as listings stamped ``load_time``, append them to a listings table, and return them."""
     admitted = listings.admit_listing_submissions(
         read_table(spark, tables_dir, "listing_submissions"),
         read_table(spark, tables_dir, "apartments"),
-        LOAD_TIME,
+        load_time,
     )
     out = f"{new_run_dir(spark, 'admit')}/apartments"
     write_parquet(admitted, out, mode="append")
@@ -464,4 +471,6 @@ def forecast_monthly_occupancy(spark: SparkSession, tables_dir: str) -> DataFram
 def forecast_weekly_demand_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     from lodgeflow.operators import forecast
 
-    return forecast.forecast_weekly_demand_by_location(_fact(spark, tables_dir), _dim_apartments(spark, tables_dir))
+    return forecast.forecast_weekly_demand_by_location(
+        _fact(spark, tables_dir), curate.listing_locations(*_listing_tables(spark, tables_dir))
+    )

@@ -28,6 +28,15 @@ def test_unknown_job_is_refused(spark):
     assert main(["run", "no_such_job", "--tables", "x", "--out", "y"], spark=spark) == 2
 
 
+def test_job_options(spark, data_dir):
+    out = f"{tempfile.mkdtemp(prefix='lodgeflow-cli-')}/defaults"
+    command = ["run", "apply_defaults", "--tables", str(data_dir / "sf0.001"), "--out", out]
+    assert main(command, spark=spark) == 2
+    assert main([*command, "--load-time", "2026-03-04T05:06:07"], spark=spark) == 0
+    stamps = spark.read.parquet(out).select("last_modified_timestamp").distinct().collect()
+    assert [row[0] for row in stamps] == ["2026-03-04 05:06:07"]
+
+
 def test_refresh_prints_every_table(spark, data_dir, capsys):
     warehouse = tempfile.mkdtemp(prefix="lodgeflow-cli-wh-")
     assert main(["refresh", "--sources", str(data_dir / "sf0.001"), "--warehouse", warehouse], spark=spark) == 0

@@ -12,7 +12,7 @@ BATCH_JOBS = [
     "repeat_customer_rate_overall", "occupancy_rate_calendar", "most_popular_locations_weekly",
     "top_performing_listings_weekly", "top_performing_listings_weekly_usd", "standardize_prices",
     "build_analytical_dataset", "listing_engagement_summary", "pivot_attributes", "check_not_null",
-    "check_type_bounds", "distinct_bookings", "approx_distinct_viewers_per_listing", "filter_rows_by_role",
+    "check_type_bounds", "distinct_bookings", "approx_distinct_viewers_per_listing",
     "forecast_monthly_occupancy", "forecast_weekly_demand_by_location",
 ]
 
@@ -82,8 +82,10 @@ def test_role_filter_without_broadcast_matches_keys(spark):
 
 def test_pseudonyms_follow_the_session_secret(spark, data_dir):
     tables = str(data_dir / "sf0.001")
-    default = {r.booking_id: r.user_key for r in jobs.pseudonymize_bookings(spark, tables).collect()}
-    # A made-up secret, only to show that the session setting is used.
+    with pytest.raises(ValueError, match="secret"):
+        jobs.pseudonymize_bookings(spark, tables)
+    # Both secrets are made up for the test.
+    default = {r.booking_id: r.user_key for r in jobs.pseudonymize_bookings(spark, tables, secret="made-up").collect()}
     spark.conf.set(jobs.PSEUDONYM_SECRET_SETTING, "another-made-up-secret")
     try:
         other = {r.booking_id: r.user_key for r in jobs.pseudonymize_bookings(spark, tables).collect()}

@@ -6,6 +6,9 @@ and repeated keys.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import partial
+
 import pytest
 
 from helpers import assert_same_rows, duck
@@ -13,6 +16,8 @@ from lodgeflow.operators import attributes, curate, engagement, governance, inte
 from lodgeflow.plans import jobs, layers
 from lodgeflow.streaming import feeds
 
+LOAD_TIME = dt.datetime(2025, 2, 1)
+
 CASES = {
     "load_raw_layer": (jobs.load_raw_layer, layers.LOAD_RAW_LAYER_SQL),
     "load_curated_layer": (jobs.load_curated_layer, layers.LOAD_CURATED_LAYER_SQL),
@@ -48,13 +53,13 @@ CASES = {
     "quarantine_bad_bookings": (jobs.quarantine_bad_bookings, integrity.QUARANTINE_BAD_BOOKINGS_SQL),
     "upsert_listings": (jobs.upsert_listings, listings.UPSERT_LISTINGS_SQL),
     "assign_listing_ids": (jobs.assign_listing_ids, listings.ASSIGN_LISTING_IDS_SQL),
-    "admit_listing_submissions": (jobs.admit_listing_submissions, listings.ADMIT_LISTING_SUBMISSIONS_SQL),
-    "apply_defaults": (jobs.apply_defaults, listings.APPLY_DEFAULTS_SQL),
+    "admit_listing_submissions": (partial(jobs.admit_listing_submissions, load_time=LOAD_TIME), listings.ADMIT_LISTING_SUBMISSIONS_SQL),
+    "apply_defaults": (partial(jobs.apply_defaults, load_time=LOAD_TIME), listings.APPLY_DEFAULTS_SQL),
     "cascade_delete_viewings": (jobs.cascade_delete_viewings, listings.CASCADE_DELETE_VIEWINGS_SQL),
     "cascade_delete_attributes": (jobs.cascade_delete_attributes, listings.CASCADE_DELETE_ATTRIBUTES_SQL),
-    "pseudonymize_bookings": (jobs.pseudonymize_bookings, governance.PSEUDONYMIZE_BOOKINGS_SQL),
-    "pseudonymize_viewings": (jobs.pseudonymize_viewings, governance.PSEUDONYMIZE_VIEWINGS_SQL),
-    "filter_rows_by_role": (jobs.filter_rows_by_role, governance.FILTER_ROWS_BY_ROLE_SQL),
+    "pseudonymize_bookings": (partial(jobs.pseudonymize_bookings, secret="test-secret"), governance.PSEUDONYMIZE_BOOKINGS_SQL),
+    "pseudonymize_viewings": (partial(jobs.pseudonymize_viewings, secret="test-secret"), governance.PSEUDONYMIZE_VIEWINGS_SQL),
+    "filter_rows_by_role": (partial(jobs.filter_rows_by_role, role="analyst"), governance.FILTER_ROWS_BY_ROLE_SQL),
     "avg_listing_price_weekly": (jobs.avg_listing_price_weekly, metrics.AVG_LISTING_PRICE_WEEKLY_SQL),
     "occupancy_rate_monthly": (jobs.occupancy_rate_monthly, metrics.OCCUPANCY_RATE_MONTHLY_SQL),
     "repeat_customers": (jobs.repeat_customers, metrics.REPEAT_CUSTOMERS_SQL),

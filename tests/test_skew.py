@@ -10,12 +10,17 @@ third of the attribute rows.
 from __future__ import annotations
 
 import tempfile
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import duckdb
 import pytest
 
 from helpers import TABLES, assert_same_rows, duck
+from lodgeflow.functions.sqltext import day
+from lodgeflow.operators import curate, engagement, integrity, listings, metrics
+from lodgeflow.plans import jobs
+from lodgeflow.sources.tables import read_table
 from test_reference_sql import CASES
 
 SKEW_SENSITIVE = [
@@ -23,7 +28,6 @@ SKEW_SENSITIVE = [
     "build_dim_apartments",
     "avg_listing_price_weekly",
     "repeat_customers",
-    "repeat_customer_rate",
     "flag_repeat_bookings",
     "total_bookings_per_user_weekly",
     "occupancy_rate_monthly",
@@ -106,3 +110,62 @@ def test_skew_is_planted(skewed):
 def test_job_exact_under_skew(spark, skewed, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, str(skewed)), duck(skewed), sql)
+
+
+def test_repeat_rate_exact_under_skew(spark, skewed):
+    booked = duck(skewed).execute(f"SELECT user_id, {day('booking_date')} FROM bookings").fetchall()
+    rows, days = Counter(), defaultdict(set)
+    for user, booked_on in booked:
+        if user is not None and booked_on is not None:
+            rows[booked_on] += 1
+            days[user].add(booked_on)
+    repeaters = Counter(booked_on for found in days.values() if len(found) > 1 for booked_on in found)
+    expected = {booked_on: (rows[booked_on], repeaters[booked_on]) for _, booked_on in booked if booked_on}
+    found = jobs.repeat_customer_rate(spark, str(skewed)).collect()
+    assert {row.booking_date: (row.total_users, row.repeat_customers) for row in found} == expected
+
+
+SPLIT_JOINS = {
+    "repeat flags": lambda t: metrics.flag_repeat_bookings(curate.build_fact_bookings(t["bookings"])),
+    "analytical dataset": lambda t: engagement.build_analytical_dataset(
+        curate.build_fact_bookings(t["bookings"]), t["apartments"], t["apartment_attributes"], t["user_viewing"]
+    ),
+    "bookings of unknown listings": lambda t: integrity.check_foreign_key(
+        t["bookings"], t["apartments"], "apartment_id", "id"
+    ),
+    "booking validation": lambda t: integrity.validate_bookings(t["bookings"], t["apartments"]),
+    "cascading delete": lambda t: listings.cascade_delete(
+        t["user_viewing"], listings.deleted_listing_ids(t["apartments"]), "apartment_id"
+    ),
+}
+
+# Sizes at which adaptive execution takes these small tables for large ones.
+SMALL_SIZES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, skewed) -> Path:
+    """The skewed tables in several files each, since a split follows the tasks that wrote a shuffle."""
+    out = Path(tempfile.mkdtemp(prefix="lodgeflow-skew-files-"))
+    for name in ("bookings", "user_viewing", "apartments", "apartment_attributes"):
+        spark.read.parquet(f"{skewed}/{name}.parquet").repartition(8).write.parquet(f"{out}/{name}.parquet")
+    return out
+
+
+@pytest.mark.parametrize("name", SPLIT_JOINS)
+def test_hot_keys_are_split(spark, many_files, name):
+    for key, value in SMALL_SIZES.items():
+        spark.conf.set(key, value)
+    try:
+        names = ("bookings", "user_viewing", "apartments", "apartment_attributes")
+        joined = SPLIT_JOINS[name]({table: read_table(spark, str(many_files), table) for table in names})
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in SMALL_SIZES:
+            spark.conf.unset(key)
