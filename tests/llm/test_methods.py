@@ -89,6 +89,18 @@ def test_personal_data_patterns():
     assert personal_data.base_spans("@ a@b 300.1.1.1 +12") == []
 
 
+def test_neighbouring_numbers_are_proposed_one_by_one():
+    text = "4111111111111111 5500005555555559 and 10.0.0.1 (017) 555-7713"
+    found = personal_data.candidates(text, personal_data.base_spans(text))
+    assert [text[c[0] : c[1]] for c in found if c[2] == "card"] == ["4111111111111111", "5500005555555559"]
+    assert "(017) 555-7713" in [text[c[0] : c[1]] for c in found if c[2] == "phone" and c[3] is None]
+
+
+def test_best_spans_cover_most():
+    assert personal_data.best_spans([(0, 5, 0.9), (3, 12, 0.8), (6, 12, 0.9), (12, 14, 0.7)]) == [0, 2, 3]
+    assert personal_data.best_spans([]) == []
+
+
 def test_toxicity_learns_a_word():
     words = ["calm words here", "some other prose", "plain text again"]
     texts = [f"{words[n % 3]} {'blarghish' if n % 4 == 0 else 'kind'}" for n in range(80)]
