@@ -4,8 +4,9 @@ Exact patterns with their checks find the base spans.  Looser generators propose
 every run of digit groups that could be a phone, card or IP number, and every
 address-like run, each with its own kind and overlapping ones included.  Boosted
 trees learn from the format and the words around a candidate whether it is
-personal data.  Positive examples are confirmed by an exact pattern, all others
-are negative ones; only those that meet no confirmed span can be added.  A kind's threshold is the lowest at which held-out
+personal data.  Positive examples are confirmed by an exact pattern, negative
+ones ruled out by their format or surroundings; the others have no label, and
+only they can be added.  A kind's threshold is the lowest at which held-out
 examples are precise enough.  Of the candidates above it that overlap, those
 covering the most text are added.
 """
@@ -42,6 +43,11 @@ _PHONE_LEAD = re.compile(r"\+?\(?$")
 _CARD_FORM = re.compile(r"[0-9]+([\x20-][0-9]+)*")
 _IP_FORM = re.compile(r"[0-9]{1,3}(\.[0-9]{1,3}){3}")
 
+# Dates, decimal fractions, and numbers that a sign or word beside them gives another meaning.
+_OTHER_FORM = re.compile(r"(19|20)[0-9]{2}([.\x20-])[0-9]{1,2}\2[0-9]{1,2}([\x20-].*)?|[0-9]{1,2}([.\x20-])[0-9]{1,2}\4(19|20)[0-9]{2}|[0-9]+\.[0-9]+")
+_OTHER_BEFORE = re.compile(r"(\b(version|isbn|issn|order|invoice)\b\W*|[\w$€£#/]|[0-9][,:])$", re.IGNORECASE)
+_OTHER_AFTER = re.compile(r"\w|\x20?[%$€£]|[,:/][0-9]")
+
 # Words near a candidate that tell what it is.
 _CUES = ("mail", "phone", "tel", "call", "card", "pay", "ip", "server", "contact")
 _CONTEXT = 24
@@ -155,6 +161,17 @@ def proposals(text: str) -> Iterator[tuple[int, int, str]]:
                         yield opened, end, "phone"
 
 
+def _ruled_out(text: str, start: int, end: int, kind: str) -> bool:
+    """Whether format or surroundings show that a candidate is something else."""
+    if kind == "email":
+        return "." not in text[start:end].rpartition("@")[2]
+    return bool(
+        (kind == "phone" and (_OTHER_FORM.fullmatch(text, start, end) or _IP_FORM.fullmatch(text, start, end)))
+        or _OTHER_BEFORE.search(text[max(0, start - _CONTEXT) : start])
+        or _OTHER_AFTER.match(text, end)
+    )
+
+
 def candidates(text: str, base: list[tuple[int, int, str, int]]) -> list[tuple]:
     """Every proposal as (start, end, kind, label, features); the label is null where nothing tells.
 
@@ -179,6 +196,8 @@ def candidates(text: str, base: list[tuple[int, int, str, int]]) -> list[tuple]:
                 label, context_end = 1.0, begin
                 break
             label = 0.0
+        if label is None and _ruled_out(text, start, end, kind):
+            label = 0.0
         found.append((start, end, kind, label, features(text, start, end, kind, context_end)))
     return found
 
@@ -246,7 +265,7 @@ def scan_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.pmod(F.xxhash64("row", "c.start", "c.end", "c.kind"), F.lit(1 << 20)).alias("bucket"),
         array_to_vector("c.features").alias("vector"),
     )
-    examples = proposed.withColumn("label", F.coalesce("label", F.lit(0.0)))
+    examples = proposed.where("label IS NOT NULL")
     counts = {row["label"]: row["count"] for row in examples.groupBy("label").count().collect()}
     if len(counts) < 2:
         return found.select("doc_id", "base", F.slice("base", 1, 0).alias("added"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lodgeflow.llm import bit_sliced, credentials, neighbour_graph, simhash, toxicity, url_reputation
+from lodgeflow.llm import bit_sliced, credentials, neighbour_graph, personal_data, simhash, toxicity, url_reputation
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, fingerprint string"
 
@@ -70,6 +70,17 @@ def test_credentials_of_repeated_and_missing_ids(spark):
     assert sorted(((r["doc_id"], r["live"]) for r in found), key=str) == sorted(want, key=str)
 
 
+def test_personal_data_beyond_the_exact_patterns(spark):
+    cards = ("4111 1111 1111 1111", "5500005555555559")
+    rows = [(n, f"write to +1 ({n:03}) 555-{7 * n + 1000} or {cards[n % 2]}, build a{n + 1000000}b of 2024-01-{n % 28 + 1:02}") for n in range(300)]
+    more = ["ring (017) 555-7713 today", "paid by 4111111111111111 5500005555555559 twice", "build c7654321d of 2023-11-05", None]
+    docs = spark.createDataFrame([*rows, *((None, text) for text in more)], "doc_id long, text string")
+    found = personal_data.scan_documents(docs).where("doc_id IS NULL").collect()
+    assert sorted([(s["kind"], s["start"], s["end"]) for s in row["added"]] for row in found) == [
+        [], [], [("card", 8, 24), ("card", 25, 41)], [("phone", 5, 19)]
+    ]
+
+
 def test_nothing_is_toxic_without_labels(spark):
     docs = spark.createDataFrame([(1, "any words", 1)], "doc_id long, text string, toxic int")
     model = toxicity.train(docs.limit(0))
