@@ -271,7 +271,8 @@ def scan_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         return found.select("doc_id", "base", F.slice("base", 1, 0).alias("added"))
     share = int((1 << 20) * min(1.0, MAX_TRAINING_ROWS / sum(counts.values())))
     trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=10, maxDepth=4, seed=1)
-    model = trees.fit(stage(examples.where((F.col("bucket") < share) & (F.col("bucket") % 5 != 0)), "pii-training"))
+    trained_on = (F.col("bucket") < share) & (F.col("bucket") % 5 != 0)
+    model = trees.fit(stage(examples.where(trained_on), "pii-training"))
 
     def judged(some: DataFrame) -> DataFrame:
         return model.transform(some).withColumn("probability", vector_to_array("probability")[1])
@@ -280,7 +281,7 @@ def scan_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     def best(column: pa.Array) -> pa.Array:
         return pa.array(map(_without_overlaps, column.to_pylist()), pa.list_(_SPAN), size=len(column))
 
-    thresholds = calibrated_thresholds(judged(examples.where(F.col("bucket") % 5 == 0)))
+    thresholds = calibrated_thresholds(judged(examples.where(~trained_on)))
     accepted = F.lit(False)
     for kind, threshold in thresholds.items():
         accepted |= (F.col("kind") == kind) & (F.col("probability") >= threshold)

@@ -81,6 +81,15 @@ def test_personal_data_beyond_the_exact_patterns(spark):
     ]
 
 
+def test_thresholds_come_from_all_examples_not_trained_on(spark, monkeypatch):
+    held_out = []
+    monkeypatch.setattr(personal_data, "MAX_TRAINING_ROWS", 200)
+    monkeypatch.setattr(personal_data, "calibrated_thresholds", lambda rows: held_out.append(rows.count()) or {})
+    docs = spark.createDataFrame([(n, f"a@b{n}.example, build a{n + 1000000}b") for n in range(1000)], "doc_id long, text string")
+    personal_data.scan_documents(docs)
+    assert 1700 < held_out[0] < 2000
+
+
 def test_nothing_is_toxic_without_labels(spark):
     docs = spark.createDataFrame([(1, "any words", 1)], "doc_id long, text string, toxic int")
     model = toxicity.train(docs.limit(0))
