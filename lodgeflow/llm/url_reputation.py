@@ -51,13 +51,16 @@ def host_levels(host: Column) -> tuple[Column, Column]:
     return F.substring_index(host, ".", -2), F.substring_index(host, ".", -1)
 
 
-def host_reputations(outcomes: DataFrame, prior_pages: float = PRIOR_PAGES) -> DataFrame:
+def host_reputations(outcomes: DataFrame, seen: DataFrame, prior_pages: float = PRIOR_PAGES) -> DataFrame:
     """``host``, ``bad_share`` and ``lower_bound`` from labelled pages (``host``, ``bad`` as 0 or 1).
 
+    Each ``host`` in ``seen`` is judged too; without labelled pages of its own it
+    has the share of its domain, else that of its suffix, else that of all pages.
     Rows without a host or an outcome are left out.
     """
-    known = outcomes.where("host IS NOT NULL AND bad IS NOT NULL")
-    hosts = known.groupBy("host").agg(F.sum("bad").alias("bad"), F.count("*").alias("pages"))
+    known = outcomes.where("host != '' AND bad IS NOT NULL").select("host", F.col("bad").cast("long"), F.lit(1).alias("pages"))
+    unknown = seen.where("host != ''").select("host", F.lit(0).cast("long").alias("bad"), F.lit(0).alias("pages"))
+    hosts = known.unionByName(unknown).groupBy("host").agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages"))
     domain, suffix = host_levels(F.col("host"))
     hosts = hosts.select("*", domain.alias("domain"), suffix.alias("suffix"))
     domains = hosts.groupBy("domain", "suffix").agg(
@@ -87,13 +90,13 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], url
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``bad_share``.
 
     A rule's verdict stands; other pages are blocked or allowed by their host's
-    reputation, and allowed where no page of the host is labelled.
+    reputation, and allowed where the URL has no host.
     """
     host, path = url_parts(F.col(url))
     taken = {"host", "path", "rule", "verdict", "bad_share", "lower_bound"} - {url}
     parts = pages.drop(*taken).withColumns({"host": host, "path": path})
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    reputations = host_reputations(outcomes).hint("rebalance")
+    reputations = host_reputations(outcomes, parts).hint("rebalance")
     judged = F.when(F.col("lower_bound") > BAD_SHARE, "block").otherwise("allow")
     return (
         parts.join(reputations, "host", "left")

@@ -62,6 +62,15 @@ def test_urls(spark):
     }
 
 
+def test_hosts_without_labelled_pages_have_their_domains_reputation(spark):
+    rows = [("new.bad.org",), ("new.good.org",), ("other.net",), ("",)]
+    outcomes = [("a.bad.org", 1)] * 60 + [("b.bad.org", 1)] * 60 + [("a.good.org", 0)] * 200
+    pages = spark.createDataFrame([(f"http://{host}/",) for (host,) in rows], "url string")
+    found = url_reputation.judge_urls(pages, spark.createDataFrame(outcomes, "host string, bad int"), {}).collect()
+    assert {r["host"]: r["verdict"] for r in found} == {"new.bad.org": "block", "new.good.org": "allow", "other.net": "allow", "": "allow"}
+    assert {r["host"] for r in found if r["bad_share"] is None} == {""}
+
+
 def test_credentials_of_repeated_and_missing_ids(spark):
     rows = [(1, "token = abcdefgh12345678"), (1, "token = abcdefgh12345678"), (1, "plain"), (None, "secret: zyxwvuts987")]
     docs = spark.createDataFrame([(n, text, "en", "s", 1, "x") for n, text in rows], DOCS)
