@@ -5,18 +5,23 @@ to be.  Few hosts have many labelled pages, so each level borrows from the one
 above it: the share of bad pages of a host is drawn towards that of its
 registered domain, which is drawn towards that of its suffix and of all pages.
 Each is a beta-binomial posterior, and a host is blocked when the share of bad
-pages is above the limit even at the posterior's lower bound.
+pages is above the limit even at the posterior's lower bound.  How strongly a
+level is drawn towards the one above follows from how much its members differ.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# How many labelled pages the level above counts for.
+from lodgeflow.llm.staging import stage
+
+# How many labelled pages the level above counts for where no members can be compared, and at most.
 PRIOR_PAGES = 20.0
+MOST_PRIOR_PAGES = 1000.0
 
 # A host is blocked if its share of bad pages exceeds this with the given one-sided deviation.
 BAD_SHARE = 0.5
@@ -46,12 +51,50 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
     return rule, verdict
 
 
-def host_levels(host: Column) -> tuple[Column, Column]:
-    """Registered domain (the last two labels) and suffix (the last) of a host."""
-    return F.substring_index(host, ".", -2), F.substring_index(host, ".", -1)
+def host_levels(host: Column, suffixes: Collection[str] = ()) -> tuple[Column, Column]:
+    """Registered domain and suffix of a host: the longest of ``suffixes`` such as ``co.uk`` that fits, else the last label."""
+    domain, suffix = F.substring_index(host, ".", -2), F.substring_index(host, ".", -1)
+    for dots in sorted({text.count(".") for text in suffixes} - {0}):
+        end = F.substring_index(host, ".", -dots - 1)
+        fits = end.isin([text for text in suffixes if text.count(".") == dots])
+        domain = F.when(fits, F.substring_index(host, ".", -dots - 2)).otherwise(domain)
+        suffix = F.when(fits, end).otherwise(suffix)
+    return domain, suffix
+
 
+def prior_strength(members: DataFrame, *group: str) -> float:
+    """How many pages the share of a group counts for in its members, by the method of moments.
 
-def host_reputations(outcomes: DataFrame, seen: DataFrame, prior_pages: float = PRIOR_PAGES) -> DataFrame:
+    Members (``bad`` of ``pages``) that differ no more than by chance are drawn
+    strongly towards their group's share, those that differ much hardly at all.
+    """
+    groups = members.where("pages > 0").groupBy(*group).agg(
+        F.sum(F.col("bad") * F.col("bad") / F.col("pages")).alias("squares"),
+        F.sum("bad").alias("bad"),
+        F.sum("pages").alias("pages"),
+        F.sum(F.col("pages").cast("double") * F.col("pages")).alias("pages_squared"),
+        (F.count("*") - 1).alias("freedom"),
+    )
+    mean = F.col("bad") / F.col("pages")
+    chance = mean * (1 - mean)
+    row = groups.where("pages > 0").agg(
+        F.sum(F.col("squares") - F.col("bad") * mean - F.col("freedom") * chance).alias("excess"),
+        F.sum(chance * (F.col("pages") - F.col("pages_squared") / F.col("pages") - F.col("freedom"))).alias("most"),
+    ).first()
+    if not row["most"] or row["most"] < 1e-9:
+        return PRIOR_PAGES
+    likeness = min(max(row["excess"] / row["most"], 1 / (MOST_PRIOR_PAGES + 1)), 0.5)
+    return 1 / likeness - 1
+
+
+def _posterior(strength: float, prior: Column, prior_variance: Column) -> tuple[Column, Column]:
+    """Share of bad pages and its variance, that of the level above included."""
+    pages = F.col("pages") + strength
+    share = (F.col("bad") + strength * prior) / pages
+    return share, share * (1 - share) / (pages + 1) + F.pow(strength / pages, F.lit(2)) * prior_variance
+
+
+def host_reputations(outcomes: DataFrame, seen: DataFrame, suffixes: Collection[str] = ()) -> DataFrame:
     """``host``, ``bad_share`` and ``lower_bound`` from labelled pages (``host``, ``bad`` as 0 or 1).
 
     Each ``host`` in ``seen`` is judged too; without labelled pages of its own it
@@ -60,33 +103,28 @@ def host_reputations(outcomes: DataFrame, seen: DataFrame, prior_pages: float =
     """
     known = outcomes.where("host != '' AND bad IS NOT NULL").select("host", F.col("bad").cast("long"), F.lit(1).alias("pages"))
     unknown = seen.where("host != ''").select("host", F.lit(0).cast("long").alias("bad"), F.lit(0).alias("pages"))
-    hosts = known.unionByName(unknown).groupBy("host").agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages"))
-    domain, suffix = host_levels(F.col("host"))
-    hosts = hosts.select("*", domain.alias("domain"), suffix.alias("suffix"))
-    domains = hosts.groupBy("domain", "suffix").agg(
-        F.sum("bad").alias("domain_bad"), F.sum("pages").alias("domain_pages")
-    )
-    suffixes = domains.groupBy("suffix").agg(
-        F.sum("domain_bad").alias("suffix_bad"), F.sum("domain_pages").alias("suffix_pages")
-    )
-    total = suffixes.agg(F.sum("suffix_bad").alias("bad"), F.sum("suffix_pages").alias("pages")).first()
+    counts = F.sum("bad").alias("bad"), F.sum("pages").alias("pages")
+    domain, suffix = host_levels(F.col("host"), suffixes)
+    hosts = known.unionByName(unknown).groupBy("host").agg(*counts)
+    hosts = stage(hosts.select("*", domain.alias("domain"), suffix.alias("suffix")), "hosts")
+    domains = hosts.groupBy("domain", "suffix").agg(*counts)
+    ends = domains.groupBy("suffix").agg(*counts)
+    total = ends.agg(*counts).first()
     overall = ((total["bad"] or 0) + 1) / ((total["pages"] or 0) + 2)
 
-    def shrunk(bad: str, pages: str, prior: Column) -> Column:
-        return (F.col(bad) + prior_pages * prior) / (F.col(pages) + prior_pages)
-
-    suffixes = suffixes.select("suffix", shrunk("suffix_bad", "suffix_pages", F.lit(overall)).alias("suffix_share"))
-    domains = domains.join(suffixes, "suffix").select(
-        "domain", shrunk("domain_bad", "domain_pages", F.col("suffix_share")).alias("domain_share")
-    )
-    share = shrunk("bad", "pages", F.col("domain_share"))
-    deviation = F.sqrt(share * (1 - share) / (F.col("pages") + prior_pages + 1))
-    return hosts.join(domains, "domain").select(
-        "host", share.alias("bad_share"), (share - DEVIATIONS * deviation).alias("lower_bound")
+    share, variance = _posterior(prior_strength(ends), F.lit(overall), F.lit(0.0))
+    ends = ends.select("suffix", share.alias("prior"), variance.alias("prior_variance"))
+    share, variance = _posterior(prior_strength(domains, "suffix"), F.col("prior"), F.col("prior_variance"))
+    judged = domains.join(ends, "suffix").select("domain", share.alias("prior"), variance.alias("prior_variance"))
+    share, variance = _posterior(prior_strength(hosts, "domain"), F.col("prior"), F.col("prior_variance"))
+    return hosts.join(judged, "domain").select(
+        "host", share.alias("bad_share"), (share - DEVIATIONS * F.sqrt(variance)).alias("lower_bound")
     )
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], url: str = "url", suffixes: Collection[str] = ()
+) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``bad_share``.
 
     A rule's verdict stands; other pages are blocked or allowed by their host's
@@ -96,7 +134,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], url
     taken = {"host", "path", "rule", "verdict", "bad_share", "lower_bound"} - {url}
     parts = pages.drop(*taken).withColumns({"host": host, "path": path})
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    reputations = host_reputations(outcomes, parts).hint("rebalance")
+    reputations = host_reputations(outcomes, parts, suffixes).hint("rebalance")
     judged = F.when(F.col("lower_bound") > BAD_SHARE, "block").otherwise("allow")
     return (
         parts.join(reputations, "host", "left")

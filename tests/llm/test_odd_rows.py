@@ -71,6 +71,21 @@ def test_hosts_without_labelled_pages_have_their_domains_reputation(spark):
     assert {r["host"] for r in found if r["bad_share"] is None} == {""}
 
 
+def test_prior_strength_follows_the_spread(spark):
+    def strength(*bad):
+        return url_reputation.prior_strength(spark.createDataFrame([(n, 100) for n in bad], "bad long, pages long"))
+
+    assert strength(50, 50, 50) > 500 > 50 > strength(20, 50, 80) > strength(0, 100, 50)
+    assert strength(0) == strength() == url_reputation.PRIOR_PAGES
+
+
+def test_sites_under_a_shared_suffix_are_apart(spark):
+    outcomes = spark.createDataFrame([("a.bad.co.uk", 1)] * 200 + [("a.good.co.uk", 0)] * 50, "host string, bad int")
+    pages = spark.createDataFrame([("http://b.bad.co.uk/",), ("http://b.good.co.uk/",)], "url string")
+    found = url_reputation.judge_urls(pages, outcomes, {}, suffixes=["co.uk"]).collect()
+    assert {r["host"]: r["verdict"] for r in found} == {"b.bad.co.uk": "block", "b.good.co.uk": "allow"}
+
+
 def test_credentials_of_repeated_and_missing_ids(spark):
     rows = [(1, "token = abcdefgh12345678"), (1, "token = abcdefgh12345678"), (1, "plain"), (None, "secret: zyxwvuts987")]
     docs = spark.createDataFrame([(n, text, "en", "s", 1, "x") for n, text in rows], DOCS)
