@@ -36,15 +36,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with live-looking credentials masked and ``n_chars`` measured again.
 
-    What is found in one of the rows that share an id, or have none, is masked in all of them.
+    Every row is masked by what is found in it, so ids may repeat or be null.
     """
-    found = jobs.document_credentials(docs).where(F.size("live") > 0)
-    live = found.groupBy(F.col("doc_id").alias("holder")).agg(
-        F.array_distinct(F.flatten(F.collect_list("live"))).alias("live")
-    )
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "secrets-rows")
+    found = jobs.document_credentials(rows.withColumn("doc_id", F.col("_row"))).where(F.size("live") > 0)
+    live = found.select(F.col("doc_id").alias("_row"), "live")
     masked = credentials.redact(F.col("text"), F.col("live"))
     changed = F.col("live").isNotNull()
-    joined = docs.join(live, F.col("doc_id").eqNullSafe(F.col("holder")), "left").withColumn("text", F.when(changed, masked).otherwise(F.col("text")))
+    joined = rows.join(live, "_row", "left").withColumn("text", F.when(changed, masked).otherwise(F.col("text")))
     return joined.withColumn(
         "n_chars", F.when(changed, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
     ).select(docs.columns)

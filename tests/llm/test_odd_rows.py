@@ -131,3 +131,10 @@ def test_pipeline_stages_with_odd_rows(spark):
     assert {r["text"] for r in masked.where("doc_id is null or doc_id = 2").collect()} == {
         long + " end", "password: [SECRET]", "secret: [SECRET]"
     }
+
+
+def test_rows_are_masked_by_their_own_secrets(spark):
+    rows = [(None, "secret: zyxwvuts987", 19), (None, "the word zyxwvuts987", 20), (None, None, None)]
+    docs = spark.createDataFrame([(n, text, "en", "s", size) for n, text, size in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    masked = corpus_pipeline.mask_secrets(spark, docs, "").collect()
+    assert {(r["text"], r["n_chars"]) for r in masked} == {("secret: [SECRET]", 16), ("the word zyxwvuts987", 20), (None, None)}
