@@ -126,6 +126,12 @@ def fit(
     return ngrams, weights * ratio, bias
 
 
+def even_sample(rows: DataFrame, max_rows: int, doc_id: str = "doc_id") -> DataFrame:
+    """About ``max_rows`` rows by a hash of their id, so that copies of a text are thinned like all others."""
+    share = max_rows / max(rows.count(), 1)
+    return rows.where(F.pmod(F.xxhash64(doc_id), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+
 def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", max_rows: int = MAX_TRAINING_ROWS) -> Model:
     """A model of the rows whose label is 0 or 1.
 
@@ -134,8 +140,6 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", max_row
     text, and all score the same, below one half.
     """
     usable = labelled.where(F.col(toxic).isin(0, 1))
-    share = max_rows / max(usable.count(), 1)
-    bucket = F.pmod(F.xxhash64(text), F.lit(1 << 20))
 
     @F.arrow_udf("binary")
     def hashes(texts: pa.Array) -> pa.Array:
@@ -153,7 +157,7 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", max_row
         ngrams, weights, bias = fit(rows, np.array(marks, np.float64))
         yield pa.RecordBatch.from_pydict({"ngrams": [ngrams.tobytes()], "weights": [weights.tobytes()], "bias": [bias]})
 
-    sample = usable.where(bucket < int(share * (1 << 20))).select(
+    sample = even_sample(usable, max_rows).select(
         hashes(whole_text(text)).alias("ngrams"), F.col(toxic).cast("double").alias("toxic")
     )
     row = sample.repartition(1).mapInArrow(fitted, _MODEL_SCHEMA).first()

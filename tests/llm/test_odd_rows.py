@@ -114,6 +114,12 @@ def test_thresholds_come_from_all_examples_not_trained_on(spark, monkeypatch):
     assert 1700 < held_out[0] < 2000
 
 
+def test_copies_are_sampled_like_other_texts(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "IF(id % 2 = 0, NULL, 'same') AS text")
+    counts = {r["text"]: r["count"] for r in toxicity.even_sample(docs, 1000).groupBy("text").count().collect()}
+    assert all(400 < counts[text] < 600 for text in (None, "same"))
+
+
 def test_nothing_is_toxic_without_labels(spark):
     docs = spark.createDataFrame([(1, "any words", 1)], "doc_id long, text string, toxic int")
     model = toxicity.train(docs.limit(0))
