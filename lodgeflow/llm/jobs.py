@@ -11,9 +11,21 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import bit_sliced, byte_bpe, credentials, neighbour_graph, packing, personal_data, simhash, toxicity, url_reputation, warc
-from lodgeflow.session import new_run_dir
+from lodgeflow.llm import (
+    bit_sliced,
+    byte_bpe,
+    credentials,
+    neighbour_graph,
+    packing,
+    periodic_runs,
+    personal_data,
+    simhash,
+    toxicity,
+    url_reputation,
+    warc,
+)
 from lodgeflow.llm.staging import read_table, tokenizer_file
+from lodgeflow.session import new_run_dir
 
 
 def encode_and_decode_documents(
@@ -172,3 +184,26 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(credentials.span_list(F.col("base")), 256).alias("base_sha256"),
         credentials.span_list(F.array_sort(F.concat("base", "added"))).alias("spans"),
     )
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """How every document repeats itself: its number of runs, the longest one, and digests of all runs and of the rest.
+
+    Ties for the longest run go to the smallest start, then to the smallest
+    period.  Documents without a run have nulls in its place.
+    """
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    first = F.array_min(
+        F.transform("runs", lambda run: F.struct((-run["length"]).alias("rank"), run["start"], run["period"]))
+    )
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return found.select("doc_id", "runs", "collapsed", first.alias("longest"), lines.alias("lines")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        (-F.col("longest.rank")).alias("length"),
+        F.col("longest.period").alias("period"),
+        F.expr("longest.rank * -1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("lines", lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
