@@ -7,6 +7,7 @@ a digest of the full result: one row per document, page, vector or query.
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from lodgeflow.llm import (
     bit_sliced,
     byte_bpe,
+    chat_tree,
     credentials,
     neighbour_graph,
     packing,
@@ -207,3 +209,28 @@ def summarize_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("lines", lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def digest_conversations(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Conversations formatted as prefix trees, then read back: what each says and what of it is learned, as digests."""
+    ranks = byte_bpe.load_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+
+    def add(state: tuple, role: str, text: str, learned: str, formatted: str) -> tuple:
+        n_turns, turns, loss_chars, loss, formatted_chars = state
+        turns, loss = turns.copy() if turns else sha256(), loss.copy() if loss else sha256()
+        turns.update(f"{role}\n{text}\n".encode())
+        loss.update(learned.encode())
+        return n_turns + 1, turns, loss_chars + len(learned), loss, formatted_chars + len(formatted)
+
+    def finish(state: tuple) -> tuple:
+        n_turns, turns, loss_chars, loss, formatted_chars = state
+        return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+    return chat_tree.fold_conversations(
+        chat_tree.format_conversations(conversations, ranks),
+        ranks,
+        (0, None, 0, None, 0),
+        add,
+        finish,
+        "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
+    )
