@@ -22,6 +22,7 @@ from lodgeflow.operators import (
     integrity,
     listings,
     metrics,
+    nights,
     pricing,
 )
 from lodgeflow.session import new_run_dir
@@ -122,6 +123,16 @@ def occupancy_rate_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.occupancy_rate_calendar(_fact(spark, tables_dir))
 
 
+def occupancy_rate_calendar_usd_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.occupancy_rate_calendar_usd_revenue(
+        read_table(spark, tables_dir, "bookings"), read_table(spark, tables_dir, "currency_rates")
+    )
+
+
+def find_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nights.find_double_bookings(_fact(spark, tables_dir))
+
+
 def most_popular_locations_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.most_popular_locations_weekly(
         _fact(spark, tables_dir), curate.listing_locations(*_listing_tables(spark, tables_dir))

@@ -71,3 +71,14 @@ def assert_same_rows(df, con, sql: str, ordered: bool = False) -> None:
         raise AssertionError(
             f"{len(actual)} rows vs {len(expected)} expected; missing {missing}; unexpected {extra}"
         )
+
+
+def assert_close_rows(df, con, sql: str, key: int) -> None:
+    """As ``assert_same_rows``, but sums of doubles may differ in their last digits; ``key`` leading columns identify a row."""
+    cur = con.execute(sql)
+    assert df.columns == [d[0] for d in cur.description]
+    expected = {row[:key]: row[key:] for row in cur.fetchall()}
+    actual = {tuple(row)[:key]: tuple(row)[key:] for row in df.collect()}
+    assert actual.keys() == expected.keys()
+    for k, values in actual.items():
+        assert all(a == e or math.isclose(a, e, rel_tol=1e-9) for a, e in zip(values, expected[k])), (k, values, expected[k])

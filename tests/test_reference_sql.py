@@ -12,7 +12,7 @@ from functools import partial
 import pytest
 
 from helpers import assert_same_rows, duck
-from lodgeflow.operators import attributes, curate, engagement, governance, integrity, listings, metrics, pricing
+from lodgeflow.operators import attributes, curate, engagement, governance, integrity, listings, metrics, nights, pricing
 from lodgeflow.plans import jobs, layers
 from lodgeflow.streaming import feeds
 
@@ -63,7 +63,6 @@ CASES = {
     "avg_listing_price_weekly": (jobs.avg_listing_price_weekly, metrics.AVG_LISTING_PRICE_WEEKLY_SQL),
     "occupancy_rate_monthly": (jobs.occupancy_rate_monthly, metrics.OCCUPANCY_RATE_MONTHLY_SQL),
     "repeat_customers": (jobs.repeat_customers, metrics.REPEAT_CUSTOMERS_SQL),
-    "flag_repeat_bookings": (jobs.flag_repeat_bookings, metrics.FLAG_REPEAT_BOOKINGS_SQL),
     "total_bookings_per_user_weekly": (
         jobs.total_bookings_per_user_weekly,
         metrics.TOTAL_BOOKINGS_PER_USER_WEEKLY_SQL,
@@ -71,6 +70,7 @@ CASES = {
     "avg_booking_duration_monthly": (jobs.avg_booking_duration_monthly, metrics.AVG_BOOKING_DURATION_MONTHLY_SQL),
     "repeat_customer_rate_overall": (jobs.repeat_customer_rate_overall, metrics.REPEAT_CUSTOMER_RATE_OVERALL_SQL),
     "occupancy_rate_calendar": (jobs.occupancy_rate_calendar, metrics.OCCUPANCY_RATE_CALENDAR_SQL),
+    "find_double_bookings": (jobs.find_double_bookings, nights.FIND_DOUBLE_BOOKINGS_SQL),
     "most_popular_locations_weekly": (jobs.most_popular_locations_weekly, metrics.MOST_POPULAR_LOCATIONS_WEEKLY_SQL),
     "top_performing_listings_weekly": (
         jobs.top_performing_listings_weekly,

@@ -28,7 +28,7 @@ SKEW_SENSITIVE = [
     "build_dim_apartments",
     "avg_listing_price_weekly",
     "repeat_customers",
-    "flag_repeat_bookings",
+    "find_double_bookings",
     "total_bookings_per_user_weekly",
     "occupancy_rate_monthly",
     "occupancy_rate_calendar",
