@@ -79,7 +79,10 @@ def days_in_month(day: Column) -> Column:
 
 
 def parse_view_time(c: str | Column) -> Column:
-    """Viewing time text to a zone-free timestamp; NULL when the text has another shape or is not a real time."""
+    """Viewing time text to a zone-free timestamp, cut to microseconds.
+
+    NULL when the text has another shape or is not a real time.
+    """
     c = _col(c)
     ok = c.rlike(VIEW_TIME_SHAPE)
     date_part = F.substring(c, 1, 10)
@@ -92,7 +95,7 @@ def parse_view_time(c: str | Column) -> Column:
             F.substring(date_part, 9, 2).cast("int"),
             F.substring(time_part, 1, 2).cast("int"),
             F.substring(time_part, 4, 2).cast("int"),
-            F.substring(time_part, 7, 2).cast("decimal(8,6)"),
+            F.substring(c, 18, 9).cast("decimal(8,6)"),
         ),
     )
 

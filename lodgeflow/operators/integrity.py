@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.dates import parse_day_first
@@ -38,6 +38,17 @@ TYPE_BOUNDS: dict[str, tuple[tuple[str, str, object], ...]] = {
 }
 
 
+def keeps_column_constraints(table_name: str) -> Column:
+    """Whether a row has every required column of its table, and no text too long for its column."""
+    required = [F.col(name).isNotNull() for name in REQUIRED_COLUMNS[table_name]]
+    fitting = [
+        F.col(name).isNull() | (F.char_length(name) <= size)
+        for name, kind, size in TYPE_BOUNDS[table_name]
+        if kind == "varchar"
+    ]
+    return reduce(lambda a, b: a & b, required + fitting)
+
+
 def _as_rows(counts: DataFrame, table_name: str, cols: list[str]) -> DataFrame:
     return counts.unpivot([], cols, "column_name", "violations").select(
         F.lit(table_name).alias("table_name"),

@@ -36,6 +36,60 @@ def latest_listing_versions(listings: DataFrame) -> DataFrame:
     return listings.groupBy("id").agg(newest).select("id", *[F.col(f"_newest.{c}").alias(c) for c in cols])
 
 
+def build_listing_history(listings: DataFrame) -> DataFrame:
+    """Every version of each listing with the period it was valid, one row per id and modification stamp.
+
+    A version is valid from its own stamp to that of the id's next version, in
+    the order of ``latest_listing_versions``; the last one is current and its
+    ``valid_to`` is NULL.  Rows that share id and stamp are copies.
+
+    Versions are ordered within slices, the months of their stamps, and each
+    slice's last version ends where the id's next slice begins.  So the versions
+    of one much changed listing are sorted in many tasks, and only one row per
+    month of it meets in a single one.
+    """
+    stamp = "last_modified_timestamp"
+    others = [c for c in LISTING_COLUMNS if c not in ("id", stamp)]
+    versions = (
+        listings.groupBy("id", stamp)
+        .agg(F.max(F.struct(*others)).alias("version"))
+        .withColumn("key", stamp_order_key(stamp))
+        .withColumns({"real": F.col("key.real"), "month": F.coalesce(F.left(stamp, F.lit(7)), F.lit(""))})
+    )
+    in_month = Window.partitionBy("id", "real", "month").orderBy("key")
+    slices = versions.groupBy("id", "real", "month").agg(F.min("key").alias("first"))
+    of_id = Window.partitionBy("id").orderBy("first")
+    following = slices.select(
+        F.col("id").alias("slice_id"),
+        F.col("real").alias("slice_real"),
+        F.col("month").alias("slice_month"),
+        F.lead("first").over(of_id)["text"].alias("following"),
+    ).hint("rebalance")
+    # Every row has a slice; ids are compared null-safely, so versions without an id stay too.
+    same = (
+        F.col("id").eqNullSafe(F.col("slice_id"))
+        & (F.col("real") == F.col("slice_real"))
+        & (F.col("month") == F.col("slice_month"))
+    )
+    valid_to = F.coalesce(F.col("next_in_month"), F.col("following"))
+    return (
+        versions.withColumn("next_in_month", F.lead(stamp).over(in_month))
+        .join(following, same)
+        .select(
+            "id",
+            F.col(stamp).alias("valid_from"),
+            valid_to.alias("valid_to"),
+            valid_to.isNull().alias("is_current"),
+            *[F.col(f"version.{c}") for c in others],
+        )
+    )
+
+
+def versions_of_history(history: DataFrame) -> DataFrame:
+    """The listing rows that a history was built from, without repeated ones."""
+    return history.withColumnRenamed("valid_from", "last_modified_timestamp").select(*LISTING_COLUMNS)
+
+
 def deleted_listing_ids(listings: DataFrame) -> DataFrame:
     """Ids whose newest version is inactive (``is_active`` false; NULL is not a deletion)."""
     return latest_listing_versions(listings).where(F.col("is_active") == F.lit(False)).select("id")
@@ -96,13 +150,13 @@ def apply_defaults(df: DataFrame, as_of: dt.datetime, defaults: dict[str, object
     The defaults are ``is_active = true`` and ``last_modified_timestamp`` the
     load time ``as_of``, written as ``yyyy-MM-dd HH:mm:ss`` text.
     """
-    fills = {
-        "is_active": F.lit(True),
-        "last_modified_timestamp": F.lit(as_of.strftime(STAMP_FORMAT)),
-    }
-    if defaults:
-        fills.update({k: F.lit(v) for k, v in defaults.items()})
-    return df.withColumns({c: v for c, v in fills.items() if c not in df.columns})
+    fills = {"is_active": True, "last_modified_timestamp": as_of.strftime(STAMP_FORMAT)}
+    return fill_omitted(df, fills | (defaults or {}))
+
+
+def fill_omitted(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Add the columns of ``defaults`` that ``df`` lacks, holding their default value."""
+    return df.withColumns({name: F.lit(value) for name, value in defaults.items() if name not in df.columns})
 
 
 def admit_listing_submissions(submissions: DataFrame, existing: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -163,3 +217,18 @@ WITH {_NEWEST_SQL.strip()}
 SELECT p.* FROM attribute_pairs p
 WHERE NOT EXISTS (SELECT 1 FROM newest n WHERE n.id = p.apartment_id AND n.is_active = FALSE)
 """
+
+BUILD_LISTING_HISTORY_SQL = """
+WITH versions AS (
+    SELECT DISTINCT ON (id, last_modified_timestamp) *,
+           (regexp_full_match(last_modified_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            AND try_strptime(last_modified_timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL) AS is_time
+    FROM apartments
+), periods AS (
+    SELECT *, lead(last_modified_timestamp) OVER (PARTITION BY id ORDER BY is_time, last_modified_timestamp) AS valid_to
+    FROM versions
+)
+SELECT id, last_modified_timestamp AS valid_from, valid_to, valid_to IS NULL AS is_current,
+       title, source, price, currency, listing_created_on, is_active
+FROM periods
+"""

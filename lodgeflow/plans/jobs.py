@@ -26,7 +26,8 @@ from lodgeflow.operators import (
     pricing,
 )
 from lodgeflow.session import new_run_dir
-from lodgeflow.sources.tables import read_table, write_parquet
+from lodgeflow.sources import schemas
+from lodgeflow.sources.tables import conform_to_schema, read_table, table_path, write_parquet
 
 # Session setting that holds the secret for keyed user pseudonyms.  Like any setting,
 # it is visible in the application's configuration and plans.
@@ -350,15 +351,22 @@ def apply_defaults(spark: SparkSession, tables_dir: str, *, load_time: dt.dateti
 
 
 def admit_listing_submissions(spark: SparkSession, tables_dir: str, *, load_time: dt.datetime) -> DataFrame:
-    """Admit submissions as listings stamped ``load_time``, append them to a listings table, and return them."""
-    admitted = listings.admit_listing_submissions(
-        read_table(spark, tables_dir, "listing_submissions"),
-        read_table(spark, tables_dir, "apartments"),
-        load_time,
-    )
-    out = f"{new_run_dir(spark, 'admit')}/apartments"
-    write_parquet(admitted, out, mode="append")
-    return spark.read.parquet(out)
+    """Append all submissions, stamped ``load_time``, to the listings table, and return the rows appended."""
+    from lodgeflow.plans import operational, snapshots
+
+    root = new_run_dir(spark, "operational")
+    snapshots.start(spark, root, {"apartments": table_path(tables_dir, "apartments")})
+    operational.append_listings(read_table(spark, tables_dir, "listing_submissions"), root, "submissions", load_time)
+    return conform_to_schema(spark.read.parquet(snapshots.latest(spark, root).folders("apartments")[-1]), schemas.APARTMENTS)
+
+
+def build_listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all listing rows into a new history and return it."""
+    from lodgeflow.plans.listing_history import load_listing_versions, read_listing_history
+
+    root = new_run_dir(spark, "listings")
+    load_listing_versions(read_table(spark, tables_dir, "apartments"), root, "snapshot")
+    return read_listing_history(spark, root)
 
 
 def upsert_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

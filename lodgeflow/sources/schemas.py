@@ -18,6 +18,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -29,6 +30,7 @@ _SIMPLE = {
     "boolean": BooleanType(),
     "date": DateType(),
     "timestamp": TimestampType(),
+    "timestamp_ntz": TimestampNTZType(),
 }
 _FIELD = re.compile(r"\s*(\w+)\s+(decimal\((\d+),(\d+)\)|\w+)(\s+not null)?\s*(,|$)")
 
@@ -71,6 +73,11 @@ USER_VIEWING = ddl(
     "user_id bigint, apartment_id bigint, viewed_at string, is_wishlisted boolean, "
     "call_to_action string"
 )
+# Viewings as the operational database holds them, with typed times.
+OPERATIONAL_VIEWING = ddl(
+    "user_id bigint, apartment_id bigint, viewed_at timestamp_ntz, is_wishlisted boolean, "
+    "call_to_action string"
+)
 LISTING_SUBMISSIONS = ddl(
     "submission_ref string, title string, source string, price double, currency string, "
     "listing_created_on string, submitted_at timestamp"
@@ -104,6 +111,10 @@ FACT_BOOKINGS = ddl(
     "currency string, booking_status string"
 )
 DIM_USERS = USER_VIEWING
+LISTING_HISTORY = ddl(
+    "id bigint, valid_from string, valid_to string, is_current boolean, title string, source string, "
+    "price double, currency string, listing_created_on string, is_active boolean"
+)
 LISTING_JOINED = ddl(
     "id bigint, title string, source string, price double, currency string, "
     "listing_created_on string, is_active boolean, last_modified_timestamp string, "

@@ -52,6 +52,7 @@ CASES = {
     "distinct_bookings": (jobs.distinct_bookings, integrity.DISTINCT_BOOKINGS_SQL),
     "quarantine_bad_bookings": (jobs.quarantine_bad_bookings, integrity.QUARANTINE_BAD_BOOKINGS_SQL),
     "upsert_listings": (jobs.upsert_listings, listings.UPSERT_LISTINGS_SQL),
+    "build_listing_history": (jobs.build_listing_history, listings.BUILD_LISTING_HISTORY_SQL),
     "assign_listing_ids": (jobs.assign_listing_ids, listings.ASSIGN_LISTING_IDS_SQL),
     "admit_listing_submissions": (partial(jobs.admit_listing_submissions, load_time=LOAD_TIME), listings.ADMIT_LISTING_SUBMISSIONS_SQL),
     "apply_defaults": (partial(jobs.apply_defaults, load_time=LOAD_TIME), listings.APPLY_DEFAULTS_SQL),
