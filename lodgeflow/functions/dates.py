@@ -25,6 +25,12 @@ VIEW_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ ][0-9]{2}:[0-9]{2}:[0-5][0-9]|
 STAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
+# A time of day behind a day, and the two ways a day may be written before it.
+TIME_OF_DAY = r" ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
+LOOSE_DAY_FIRST_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+ISO_DAY_SHAPE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -35,6 +41,21 @@ def parse_day_first(c: str | Column) -> Column:
     return F.when(c.rlike(DAY_FIRST_SHAPE), F.try_to_date(c, DAY_FIRST_PATTERN))
 
 
+def parse_any_day(c: str | Column) -> Column:
+    """A day in any of the forms that hosts and loads write: day first with or without leading zeros, or ISO.
+
+    Outer spaces and a time of day are dropped.  What is left must name a real
+    day in full; anything else is NULL.
+    """
+    text = F.regexp_replace(F.trim(_col(c)), TIME_OF_DAY, "")
+
+    def named(shape: str, year: int, month: int, day: int) -> Column:
+        parts = [F.lpad(F.regexp_extract(text, shape, at), size, "0") for at, size in ((year, 4), (month, 2), (day, 2))]
+        return F.when(text.rlike(shape), F.try_to_date(F.concat_ws("-", *parts), "yyyy-MM-dd"))
+
+    return F.coalesce(named(LOOSE_DAY_FIRST_SHAPE, 3, 2, 1), named(ISO_DAY_SHAPE, 1, 2, 3))
+
+
 def parse_day_first_dates(df: DataFrame, cols: list[str] | tuple[str, ...]) -> DataFrame:
     """Parse the named day-first text columns in place; columns already typed as dates pass through."""
     types = dict(df.dtypes)

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
+from lodgeflow.functions.dates import calendar_parts, parse_day_first_dates
 from lodgeflow.functions.parsing import strict_bigint, strict_boolean, strict_double
+from lodgeflow.functions.sqltext import day
+from lodgeflow.sources import schemas
 from lodgeflow.sources.schemas import ddl
 
 # Typed wide attribute columns that key/value rows can fill, in output order.
@@ -23,6 +26,12 @@ PIVOT_SCHEMA = ddl(
 )
 
 
+# Every attribute column of the listing dimension.
+DIMENSION_ATTRIBUTES = StructType(
+    [StructField("apartment_id", LongType()), *(f for f in schemas.APARTMENT_ATTRIBUTES.fields if f.name != "id")]
+)
+
+
 def _typed(c, data_type):
     if isinstance(data_type, LongType):
         return strict_bigint(c)
@@ -52,6 +61,19 @@ def pivot_attributes(
     )
 
 
+def build_dim_apartments_from_pairs(apartments: DataFrame, kv: DataFrame) -> DataFrame:
+    """The listing dimension where attributes exist only as key/value rows: one row per listing row.
+
+    The pivot leaves one wide row per listing, which meets every version and
+    copy of the listing.  The wide rows are rebalanced, so adaptive execution
+    can split a listing id that holds a large share of the listing rows.
+    """
+    wide = pivot_attributes(kv, DIMENSION_ATTRIBUTES).hint("rebalance")
+    joined = apartments.join(wide, apartments["id"] == wide["apartment_id"], "left").select(*schemas.LISTING_JOINED.fieldNames())
+    dated = parse_day_first_dates(joined, ["listing_created_on"])
+    return dated.withColumns(calendar_parts(F.col("listing_created_on")))
+
+
 def unpivot_attributes(
     wide: DataFrame,
     id_col: str = "apartment_id",
@@ -94,3 +116,30 @@ SELECT apartment_id,
        amenities, cityname, state
 FROM p
 """
+
+
+def _attribute_sql(name: str, data_type) -> str:
+    value = f"MAX(attribute_value) FILTER (WHERE attribute_key = '{name}')"
+    if isinstance(data_type, LongType):
+        return f"CASE WHEN regexp_full_match({value}, '-?[0-9]+') THEN TRY_CAST({value} AS BIGINT) END AS {name}"
+    if isinstance(data_type, DoubleType):
+        return f"CASE WHEN regexp_full_match({value}, '-?[0-9]+([.][0-9]+)?') THEN TRY_CAST({value} AS DOUBLE) END AS {name}"
+    if isinstance(data_type, BooleanType):
+        return (
+            f"CASE WHEN lower({value}) IN ('true', 'yes', '1') THEN TRUE "
+            f"WHEN lower({value}) IN ('false', 'no', '0') THEN FALSE END AS {name}"
+        )
+    return f"{value} AS {name}"
+
+
+BUILD_DIM_APARTMENTS_FROM_PAIRS_SQL = f"""
+WITH wide AS (
+    SELECT apartment_id, {', '.join(_attribute_sql(f.name, f.dataType) for f in DIMENSION_ATTRIBUTES.fields[1:])}
+    FROM attribute_pairs GROUP BY apartment_id
+)
+SELECT a.* REPLACE ({day('a.listing_created_on')} AS listing_created_on), w.* EXCLUDE (apartment_id),
+       CAST(year({day('a.listing_created_on')}) AS INTEGER) AS year,
+       CAST(month({day('a.listing_created_on')}) AS INTEGER) AS month,
+       CAST(weekofyear({day('a.listing_created_on')}) AS INTEGER) AS week
+FROM apartments a LEFT JOIN wide w ON a.id = w.apartment_id
+"""

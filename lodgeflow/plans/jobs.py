@@ -120,6 +120,10 @@ def repeat_customer_rate_overall(spark: SparkSession, tables_dir: str) -> DataFr
     return metrics.repeat_customer_rate_overall(_fact(spark, tables_dir))
 
 
+def customer_retention_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.customer_retention_monthly(_fact(spark, tables_dir))
+
+
 def occupancy_rate_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.occupancy_rate_calendar(_fact(spark, tables_dir))
 
@@ -163,6 +167,12 @@ def standardize_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def clean_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.clean_bookings(
+        read_table(spark, tables_dir, "bookings"), read_table(spark, tables_dir, "currency_rates")
+    )
+
+
 def avg_booking_price_per_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.avg_booking_price_per_listing(_fact(spark, tables_dir))
 
@@ -185,6 +195,12 @@ def listing_engagement_summary(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def view_to_booking_conversion_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.view_to_booking_conversion_monthly(
+        read_table(spark, tables_dir, "user_viewing"), read_table(spark, tables_dir, "bookings")
+    )
+
+
 def approx_distinct_viewers_per_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement.approx_distinct_viewers_per_listing(read_table(spark, tables_dir, "user_viewing"))
 
@@ -200,6 +216,12 @@ def pivot_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attributes.pivot_attributes(read_table(spark, tables_dir, "attribute_pairs"))
 
 
+def build_dim_apartments_from_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attributes.build_dim_apartments_from_pairs(
+        read_table(spark, tables_dir, "apartments"), read_table(spark, tables_dir, "attribute_pairs")
+    )
+
+
 # Integrity checks.
 
 

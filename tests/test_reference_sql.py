@@ -84,6 +84,16 @@ CASES = {
     "avg_listing_price_weekly_usd": (jobs.avg_listing_price_weekly_usd, pricing.AVG_LISTING_PRICE_WEEKLY_USD_SQL),
     "avg_booking_price_per_listing": (jobs.avg_booking_price_per_listing, pricing.AVG_BOOKING_PRICE_PER_LISTING_SQL),
     "listing_engagement_summary": (jobs.listing_engagement_summary, engagement.LISTING_ENGAGEMENT_SUMMARY_SQL),
+    "clean_bookings": (jobs.clean_bookings, pricing.CLEAN_BOOKINGS_SQL),
+    "build_dim_apartments_from_pairs": (
+        jobs.build_dim_apartments_from_pairs,
+        attributes.BUILD_DIM_APARTMENTS_FROM_PAIRS_SQL,
+    ),
+    "customer_retention_monthly": (jobs.customer_retention_monthly, metrics.CUSTOMER_RETENTION_MONTHLY_SQL),
+    "view_to_booking_conversion_monthly": (
+        jobs.view_to_booking_conversion_monthly,
+        engagement.VIEW_TO_BOOKING_CONVERSION_MONTHLY_SQL,
+    ),
     "stream_fact_bookings": (jobs.stream_fact_bookings, curate.BUILD_FACT_BOOKINGS_SQL),
     "stream_ingest_user_viewing": (jobs.stream_ingest_user_viewing, curate.BUILD_DIM_USERS_SQL),
     "streaming_occupancy_monthly": (jobs.streaming_occupancy_monthly, metrics.OCCUPANCY_RATE_MONTHLY_SQL),
