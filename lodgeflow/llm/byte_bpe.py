@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.caching import Memo
+from lodgeflow.llm.caching import Memo, no_cycle_search
 from lodgeflow.llm.staging import whole_text
 
 # The split pattern published with the rank files; white space is the Unicode
@@ -33,6 +33,10 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
+# Western letters, then signs other than the apostrophe, as most words are: the split pattern makes
+# one match of each part.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
 # A space with white space before and after it (or at the end) may stand inside
 # a match of the split pattern; at every other space a new match begins.
 _SPACE_INSIDE_MATCH = re.compile(r"\s (?:\s|\Z)")
@@ -77,11 +81,11 @@ class TokenTransducer:
         self._packed = {rank: rank.to_bytes(4, "little") for rank in self._bytes}
         self._lengths = {self._packed[rank]: len(token) for token, rank in ranks.items()}
         self._ends: dict[int, tuple[list, list] | None] = {}
-        self._pairs: dict[tuple[int | None, int], bool] = {}
+        self._pairs: dict[int, bool] = {}
         self._forget()
 
     def _forget(self) -> None:
-        start = ((None, _ROOT),)
+        start = ((-1, _ROOT),)
         self._states = [start]
         self._numbers = {start: _START}
         self._steps: dict[int, int] = {}
@@ -114,22 +118,20 @@ class TokenTransducer:
         self._ends[token] = ends = ([*first, whole], [*last, whole]) if len(parts) == 1 else None
         return ends
 
-    def _follows(self, left: int | None, right: int) -> bool:
-        """Whether ``right`` may stand after ``left`` (None: at the start) in an encoding.
+    def _follows(self, left: int, right: int) -> bool:
+        """Whether ``right`` may stand after ``left`` (-1: at the start) in an encoding.
 
         It may unless, while both are being merged, the parts that meet between
         them merge before either is taken up on its own side.
         """
-        known = self._pairs.get((left, right))
-        if known is None:
-            if len(self._pairs) >= 4 * self.max_states:
-                self._pairs.clear()
-            known = self._pairs[left, right] = self._stay_apart(left, right)
+        if len(self._pairs) >= 4 * self.max_states:
+            self._pairs.clear()
+        known = self._pairs[left << _TOKEN_BITS | right] = self._stay_apart(left, right)
         return known
 
-    def _stay_apart(self, left: int | None, right: int) -> bool:
+    def _stay_apart(self, left: int, right: int) -> bool:
         after = self._edges(right)
-        if left is None or after is None:
+        if left < 0 or after is None:
             return after is not None
         tails, heads, i, j = self._edges(left)[1], after[0], 0, 0
         never = len(self.ranks)
@@ -148,24 +150,30 @@ class TokenTransducer:
     def _advance(self, state: int, byte: int) -> int:
         """The transition from ``state`` on ``byte``: the next state and the last token of the
         encoding up to this byte."""
-        alive = [
-            (last, child)
-            for last, node in self._states[state]
-            if (child := self._children.get(node << 8 | byte)) is not None
-        ]
-        closing = next(
-            token
-            for last, node in alive
-            if (token := self._token_at[node]) is not None and self._follows(last, token)
-        )
-        target = (*(guess for guess in alive if guess[1] in self._inner), (closing, _ROOT))
-        number = self._numbers.get(target)
-        if number is None:
-            number = self._numbers[target] = len(self._states)
-            self._states.append(target)
-        step = self._steps[state << 8 | byte] = number << _TOKEN_BITS | closing
+        closing, target = -1, []
+        for guess in self._states[state]:
+            last, node = guess
+            child = self._children.get(node << 8 | byte)
+            if child is None:
+                continue
+            token = self._token_at[child]
+            if token is not None and closing < 0:  # only one guess comes true here
+                follows = self._pairs.get(last << _TOKEN_BITS | token)
+                if self._follows(last, token) if follows is None else follows:
+                    closing = token
+            if child in self._inner:
+                target.append((last, child))
+        target.append((closing, _ROOT))
+        step = self._steps[state << 8 | byte] = self._number(tuple(target)) << _TOKEN_BITS | closing
         return step
 
+    def _number(self, guesses: tuple[tuple[int, int], ...]) -> int:
+        number = self._numbers.get(guesses)
+        if number is None:
+            number = self._numbers[guesses] = len(self._states)
+            self._states.append(guesses)
+        return number
+
     def _settle(self, steps: list[int]) -> bytes:
         """Packed tokens of the bytes read, given the transition taken on each of them."""
         tokens, at = [], len(steps)
@@ -180,8 +188,6 @@ class TokenTransducer:
         whole = self.ranks.get(piece)
         if whole is not None:
             return self._packed[whole]
-        if len(self._states) > self.max_states:
-            self._forget()
         known, state, taken, out = self._steps.get, _START, [], []
         for block in range(0, len(piece), _BLOCK_BYTES):
             for byte in piece[block : block + _BLOCK_BYTES]:
@@ -193,6 +199,10 @@ class TokenTransducer:
             if len(self._states[state]) == 1:  # no other guess is left
                 out.append(self._settle(taken))
                 taken = []
+            if len(self._states) > self.max_states:
+                guesses = self._states[state]
+                self._forget()
+                known, state = self._steps.get, self._number(guesses)
         out.append(self._settle(taken))
         return b"".join(out)
 
@@ -204,12 +214,12 @@ class ByteBpe:
     words and decoding steps grow in each Python worker, within fixed limits.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_words: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_words: int = 500_000):
         self.ranks, self.pattern, self.max_words = ranks, pattern, max_words
         self._transducer = TokenTransducer(ranks)
         self._split = regex.compile(pattern).findall
         self._matches = Memo(lambda match: self._transducer.encode(match.encode()), max_words)
-        self._after_space = Memo(lambda word: self._encode_matches(" " + word), max_words)
+        self._after_space = Memo(self._encode_after_space, max_words)
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._decoding: dict[bytes, dict[int, tuple[str, bytes]]] = {b"": {}}
 
@@ -219,6 +229,18 @@ class ByteBpe:
     def _encode_matches(self, text: str) -> bytes:
         return b"".join(map(self._matches.__getitem__, self._split(text)))
 
+    def _encode_after_space(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if plain is None:
+            line, end, rest = word.partition("\n")
+            if line and rest and not (line[-1].isspace() or rest[0].isspace()):  # a lone line end matches by itself
+                return self._after_space[line] + self._matches[end] + self._encode_matches(rest)
+            return self._encode_matches(" " + word)
+        letters, signs = plain.groups()
+        if signs:
+            return self._after_space[letters] + self._matches[signs]
+        return self._transducer.encode(b" " + word.encode())
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
         if _SPACE_INSIDE_MATCH.search(text):
@@ -264,7 +286,8 @@ def encode_documents(df: DataFrame, bpe: ByteBpe, text: str = "text", ids: str =
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.encode, texts.to_pylist()), pa.binary(), size=len(texts))
+        with no_cycle_search():
+            return pa.array(map(shared.value.encode, texts.to_pylist()), pa.binary(), size=len(texts))
 
     return df.withColumn(ids, encode(whole_text(text)))
 
@@ -275,7 +298,8 @@ def decode_documents(df: DataFrame, bpe: ByteBpe, ids: str = "token_ids", text:
 
     @F.arrow_udf("string")
     def decode(packed: pa.Array) -> pa.Array:
-        texts = (None if item is None else shared.value.decode(item) for item in packed.to_pylist())
-        return pa.array(texts, pa.string(), size=len(packed))
+        with no_cycle_search():
+            texts = (None if item is None else shared.value.decode(item) for item in packed.to_pylist())
+            return pa.array(texts, pa.string(), size=len(packed))
 
     return df.withColumn(text, decode(ids))

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import gc
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+
+# Longer arguments are rare and worked out each time, so a table's bytes are bounded like its entries.
+LONGEST_KEPT = 64
 
 
 class Memo(dict):
-    """Results of a pure function by argument, worked out when first looked up.
+    """Results of a pure function by text argument, worked out when first looked up.
 
     When the table is full it becomes the old generation and a new one begins;
     an entry still in use moves over, the rest goes with the next change.  So at
@@ -19,6 +25,8 @@ class Memo(dict):
         self._function, self._limit, self._old = function, limit, {}
 
     def __missing__(self, key):
+        if len(key) > LONGEST_KEPT:
+            return self._function(key)
         if len(self) >= self._limit:
             self._old = dict(self)
             self.clear()
@@ -27,3 +35,15 @@ class Memo(dict):
             value = self._function(key)
         self[key] = value
         return value
+
+
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Pause the search for reference cycles, which walks large tables over and over, during work that makes none."""
+    searching = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if searching:
+            gc.enable()

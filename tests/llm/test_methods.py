@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from lodgeflow.llm import bit_sliced, byte_bpe, neighbour_graph, packing, personal_data, simhash, toxicity, warc
+from lodgeflow.llm.caching import Memo
 
 
 def test_byte_bpe_matches_the_tokenizer_library():
@@ -21,6 +22,9 @@ def test_byte_bpe_matches_the_tokenizer_library():
     own, chance = byte_bpe.ByteBpe(ranks), random.Random(3)
     texts = ["", " ", "a" * 5000, "x \n  y", "\x1c\x85 a", "naïve 日本 🙂 don't"]
     texts += ["".join(chance.choices("ab ethn'é日 \n0.", k=40)) for _ in range(500)]
+    texts += [" ".join("".join(chance.choices("aethnßÉ.,!'\n\t\u2028", k=5)) for _ in range(30)) for _ in range(200)]
+    texts.append("".join(chance.choices("abcdefghij", k=30_000)))
+    own._transducer.max_states = 5000  # few enough for states to be forgotten within a text
     for text in texts:
         ids = own.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
@@ -123,3 +127,10 @@ def test_known_words_encode_like_whole_texts():
         for letters in ("abcé1.,'■", "sTÉßàÿµªİΣ\u0301\u00ad1#$^|`~'\t"):
             text = " ".join("".join(chance.choices(letters, k=chance.randint(0, 4))) for _ in range(60))
             assert np.frombuffer(own.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_long_words_are_not_kept():
+    calls = []
+    table = Memo(lambda word: calls.append(word) or len(word), limit=10)
+    assert [table["x" * size] for size in (3, 3, 9000, 9000)] == [3, 3, 9000, 9000]
+    assert len(calls) == 3 and list(table) == ["xxx"]
