@@ -136,9 +136,12 @@ def apply_batch(
 
 
 def compact_store(
-    spark: SparkSession, root: str, partition_cols: list[str], delta_schema: StructType, measures: list[str]
+    spark: SparkSession, root: str, partition_cols: list[str], delta_schema: StructType, measures: tuple[str, ...]
 ) -> str | None:
-    """Fold every stored batch into one summed batch in a new generation and return its id.
+    """Fold every applied batch into one summed batch in a new generation and return its id.
+
+    A batch that stopped before its metric partitions were rewritten is left
+    out, so that it is applied in full when it is tried again.
 
     Rows are summed per distinct value of the non-measure columns, so the
     store keeps one row per metric grain instead of one per grain and batch.
@@ -149,7 +152,10 @@ def compact_store(
     deltas_path, generation = current_generation(spark, root)
     if not is_directory(spark, deltas_path):
         return None
-    stored = spark.read.schema(_with_batch_id(delta_schema)).parquet(deltas_path)
+    done = applied_batches(spark, root).select("batch_id")
+    if generation is not None:
+        done = done.union(spark.range(1).select(F.lit(f"compacted-{generation}")))
+    stored = spark.read.schema(_with_batch_id(delta_schema)).parquet(deltas_path).join(done, "batch_id", "left_semi")
     new_generation, new_path = new_generation_path(root)
     keys = [f.name for f in delta_schema.fields if f.name not in measures]
     summed = (
@@ -204,7 +210,7 @@ def applied_batches(spark: SparkSession, root: str) -> DataFrame:
 
 OCCUPANCY_DELTAS = ddl("apartment_id bigint, nights_sum bigint, nights_known bigint, year int, month int")
 OCCUPANCY_PARTITIONS = ["year", "month"]
-OCCUPANCY_MEASURES = ["nights_sum", "nights_known"]
+OCCUPANCY_MEASURES = ("nights_sum", "nights_known")
 
 
 def occupancy_deltas(bookings: DataFrame) -> DataFrame:

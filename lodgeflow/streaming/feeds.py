@@ -7,14 +7,10 @@ rows:
 
 * ingestion jobs append to a Parquet sink, whose commit log makes each
   micro-batch visible exactly once;
-* metric jobs use ``foreachBatch`` to apply each micro-batch's partial
-  aggregates to an incrementally maintained table
-  (``lodgeflow.plans.incremental``), keyed by the micro-batch id, so a batch
-  replayed after a failure replaces its own deltas instead of adding them
-  twice.  No watermark is set: rows that arrive late, by any delay, still
-  update their period.  With ``compact_every=k`` the job compacts its delta
-  store after every k-th micro-batch, so recomputing a period reads one
-  summed batch plus at most k - 1 recent ones.
+* metric jobs use ``foreachBatch`` to add each micro-batch's partial sums to
+  those of earlier ones (``lodgeflow.plans.running_sums``) under the batch's id,
+  so one run again after a failure counts once.  No watermark is set: rows that
+  arrive late, by any delay, still update their period.
 
 Runs use ``availableNow``: process everything that has arrived, in as many
 micro-batches as ``max_files_per_batch`` gives, then stop.
@@ -22,23 +18,24 @@ micro-batches as ``max_files_per_batch`` gives, then stop.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.dates import parse_day_first, view_day, week_start
+from lodgeflow.functions.dates import view_day
 from lodgeflow.operators.curate import build_fact_bookings
+from lodgeflow.operators.metrics import total_bookings_per_user_weekly
 from lodgeflow.plans.incremental import (
     OCCUPANCY_DELTAS,
     OCCUPANCY_MEASURES,
-    OCCUPANCY_PARTITIONS,
-    apply_batch,
-    compact_store,
-    read_metric,
-    refresh_occupancy,
+    occupancy_deltas,
+    occupancy_from_deltas,
 )
+from lodgeflow.plans.running_sums import FAN_IN, add_batch, add_up, read_sums
 from lodgeflow.sources import schemas
 from lodgeflow.sources.schemas import ddl
-from lodgeflow.sources.tables import stream_source_path
+from lodgeflow.sources.tables import conform_to_schema, stream_source_path
 
 
 def read_feed(spark: SparkSession, path: str, schema, max_files_per_batch: int | None = None) -> DataFrame:
@@ -78,12 +75,15 @@ def stream_fact_bookings(
     return spark.read.schema(schemas.FACT_BOOKINGS).parquet(sink)
 
 
-def _apply_each_batch(stream: DataFrame, checkpoint: str, apply) -> None:
-    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
+def _keep_sums(
+    stream: DataFrame, root: str, checkpoint: str, sums: Callable[[DataFrame], DataFrame], measures: tuple[str, ...], fan_in: int
+) -> None:
+    """Add the sums of every micro-batch to those under ``root``; a batch run again after a stop counts once."""
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_batch(sums(batch), root, f"stream-{batch_id}", measures, fan_in)
 
-def _compaction_due(batch_id: int, compact_every: int | None) -> bool:
-    return bool(compact_every) and (batch_id + 1) % compact_every == 0
+    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add))
 
 
 def streaming_occupancy_monthly(
@@ -92,37 +92,13 @@ def streaming_occupancy_monthly(
     root: str,
     checkpoint: str,
     max_files_per_batch: int | None = None,
-    compact_every: int | None = None,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
-    """Keep monthly occupancy current from the booking feed, rewriting only the months each batch touches."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        refresh_occupancy(batch.sparkSession, batch, root, f"stream-{batch_id}")
-        if _compaction_due(batch_id, compact_every):
-            compact_store(batch.sparkSession, root, OCCUPANCY_PARTITIONS, OCCUPANCY_DELTAS, OCCUPANCY_MEASURES)
-
-    _apply_each_batch(read_feed(spark, feed, schemas.BOOKINGS, max_files_per_batch), checkpoint, apply)
-    return read_metric(spark, root, schemas.OCCUPANCY_RATE_MONTHLY)
-
-
-# Stores of day- and week-grained metrics are partitioned by calendar month, so a
-# batch rewrites a few month folders rather than hundreds of day folders.
-MONTH = "period_month"
-USER_WEEK_DELTAS = ddl("week_start date, user_id bigint, n bigint, period_month date")
-
-
-def _user_week_deltas(bookings: DataFrame) -> DataFrame:
-    return (
-        bookings.select("user_id", week_start(parse_day_first("booking_date")).alias("week_start"))
-        .where(F.col("week_start").isNotNull() & F.col("user_id").isNotNull())
-        .groupBy("week_start", "user_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn(MONTH, F.trunc("week_start", "month"))
-    )
-
-
-def _user_weeks(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy(MONTH, "week_start", "user_id").agg(F.sum("n").alias("total_bookings"))
+    """Keep monthly occupancy current from the booking feed; a batch writes only the groups it changes."""
+    stream = read_feed(spark, feed, schemas.BOOKINGS, max_files_per_batch)
+    _keep_sums(stream, root, checkpoint, occupancy_deltas, OCCUPANCY_MEASURES, fan_in)
+    sums = read_sums(spark, root, OCCUPANCY_DELTAS)
+    return conform_to_schema(occupancy_from_deltas(sums), schemas.OCCUPANCY_RATE_MONTHLY)
 
 
 def streaming_bookings_per_user_weekly(
@@ -131,51 +107,37 @@ def streaming_bookings_per_user_weekly(
     root: str,
     checkpoint: str,
     max_files_per_batch: int | None = None,
-    compact_every: int | None = None,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Keep weekly bookings per user current from the booking feed."""
+    stream = read_feed(spark, feed, schemas.BOOKINGS, max_files_per_batch)
+    _keep_sums(stream, root, checkpoint, total_bookings_per_user_weekly, ("total_bookings",), fan_in)
+    return add_up(read_sums(spark, root, schemas.TOTAL_BOOKINGS_PER_USER_WEEKLY), ("total_bookings",))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(
-            batch.sparkSession,
-            _user_week_deltas(batch),
-            root,
-            f"stream-{batch_id}",
-            [MONTH],
-            USER_WEEK_DELTAS,
-            _user_weeks,
-        )
-        if _compaction_due(batch_id, compact_every):
-            compact_store(batch.sparkSession, root, [MONTH], USER_WEEK_DELTAS, ["n"])
-
-    _apply_each_batch(read_feed(spark, feed, schemas.BOOKINGS, max_files_per_batch), checkpoint, apply)
-    return read_metric(spark, root, schemas.TOTAL_BOOKINGS_PER_USER_WEEKLY)
 
+VIEWS_PER_USER = ddl("view_day date, apartment_id bigint, user_id bigint, n bigint")
 
-LISTING_VIEWS_DAILY = ddl("view_day date, apartment_id bigint, views bigint, viewers bigint")
-VIEW_DELTAS = ddl("view_day date, apartment_id bigint, user_id bigint, n bigint, period_month date")
 
-
-def _view_deltas(viewings: DataFrame) -> DataFrame:
+def _views_per_user(viewings: DataFrame) -> DataFrame:
     return (
         viewings.select("apartment_id", "user_id", view_day("viewed_at").alias("view_day"))
         .where(F.col("view_day").isNotNull())
         .groupBy("view_day", "apartment_id", "user_id")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn(MONTH, F.trunc("view_day", "month"))
     )
 
 
-def _daily_views(deltas: DataFrame) -> DataFrame:
-    per_viewer = deltas.groupBy(MONTH, "view_day", "apartment_id", "user_id").agg(F.sum("n").alias("n"))
-    return per_viewer.groupBy(MONTH, "view_day", "apartment_id").agg(
-        F.sum("n").alias("views"), F.count("user_id").alias("viewers")
+def _daily_views(per_user: DataFrame) -> DataFrame:
+    return (
+        add_up(per_user, ("n",))
+        .groupBy("view_day", "apartment_id")
+        .agg(F.sum("n").alias("views"), F.count("user_id").alias("viewers"))
     )
 
 
 def listing_views_daily(viewings: DataFrame) -> DataFrame:
     """Batch form: per (view day, listing) the views, re-sent copies included, and distinct viewers."""
-    return _daily_views(_view_deltas(viewings)).select("view_day", "apartment_id", "views", "viewers")
+    return _daily_views(_views_per_user(viewings))
 
 
 def streaming_listing_views_daily(
@@ -184,23 +146,16 @@ def streaming_listing_views_daily(
     root: str,
     checkpoint: str,
     max_files_per_batch: int | None = None,
-    compact_every: int | None = None,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Keep daily views and distinct viewers per listing current from the viewing feed.
 
-    Distinct viewers are not additive, so each batch stores its views per
-    (day, listing, user); a touched day is recomputed from those rows.
+    Distinct viewers do not add up, so each batch stores its views per day,
+    listing and user.
     """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(
-            batch.sparkSession, _view_deltas(batch), root, f"stream-{batch_id}", [MONTH], VIEW_DELTAS, _daily_views
-        )
-        if _compaction_due(batch_id, compact_every):
-            compact_store(batch.sparkSession, root, [MONTH], VIEW_DELTAS, ["n"])
-
-    _apply_each_batch(read_feed(spark, feed, schemas.USER_VIEWING, max_files_per_batch), checkpoint, apply)
-    return read_metric(spark, root, LISTING_VIEWS_DAILY)
+    stream = read_feed(spark, feed, schemas.USER_VIEWING, max_files_per_batch)
+    _keep_sums(stream, root, checkpoint, _views_per_user, ("n",), fan_in)
+    return _daily_views(read_sums(spark, root, VIEWS_PER_USER))
 
 
 # Reference statement in DuckDB's dialect for the daily view counts, batch or streamed.

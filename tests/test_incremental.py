@@ -6,6 +6,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of_spark
@@ -80,3 +81,23 @@ def test_compaction_folds_batches_and_skips_their_replays(spark, data_dir):
     stored = {r.batch_id for r in spark.read.parquet(deltas).select("batch_id").distinct().collect()}
     assert stored == {f"compacted-{second}"}
     assert Counter(rows_of_spark(read_occupancy(spark, root))) == _expected(bookings)
+
+
+def test_a_batch_stopped_half_way_survives_compaction(spark, data_dir, monkeypatch):
+    from lodgeflow.plans import incremental
+
+    bookings = read_table(spark, str(data_dir / "sf0.001"), "bookings")
+    one, two = bookings.where("booking_id % 2 = 0"), bookings.where("booking_id % 2 = 1")
+    root = tempfile.mkdtemp(prefix="lodgeflow-occ-")
+    refresh_occupancy(spark, one, root, "one")
+
+    def stop(*args):
+        raise RuntimeError("stopped before the metric was rewritten")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "occupancy_from_deltas", stop)
+        with pytest.raises(RuntimeError):
+            refresh_occupancy(spark, two, root, "two")
+    incremental.compact_occupancy(spark, root)
+    assert refresh_occupancy(spark, two, root, "two") > 0
+    assert Counter(rows_of_spark(read_occupancy(spark, root))) == _expected(bookings)

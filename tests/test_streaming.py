@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import tempfile
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of_spark
 from lodgeflow.operators import curate, metrics
+from lodgeflow.plans import running_sums, snapshots
+from lodgeflow.sources import schemas
 from lodgeflow.sources.tables import read_table
 from lodgeflow.streaming import feeds
 
@@ -81,8 +84,6 @@ def test_daily_views_stream(spark, data_dir, scratch):
 
 
 def test_late_rows_update_their_period(spark, scratch):
-    from lodgeflow.sources import schemas
-
     feed = f"{scratch}/late/feed"
     early = [(1, 7, 100, "01/06/2024", "10/06/2024", "12/06/2024", 10.0, "USD", "confirmed")]
     # A booking entered months late, for a stay in a month already reported.
@@ -97,26 +98,31 @@ def test_late_rows_update_their_period(spark, scratch):
 
 
 @pytest.mark.parametrize("tag", ["occupancy", "weekly", "views"])
-def test_compacting_streams_keep_their_results(spark, data_dir, scratch, tag):
-    from functools import partial
-
-    from lodgeflow.plans.incremental import current_generation
-
-    if tag == "occupancy":
-        table = read_table(spark, str(data_dir / "odd"), "bookings")
-        job = partial(feeds.streaming_occupancy_monthly, compact_every=2)
-        expected = metrics.occupancy_rate_monthly(curate.build_fact_bookings(table))
-    elif tag == "weekly":
-        table = read_table(spark, str(data_dir / "odd"), "bookings")
-        job = partial(feeds.streaming_bookings_per_user_weekly, compact_every=2)
-        expected = metrics.total_bookings_per_user_weekly(curate.build_fact_bookings(table))
-    else:
-        table = read_table(spark, str(data_dir / "odd"), "user_viewing")
-        job = partial(feeds.streaming_listing_views_daily, compact_every=2)
-        expected = feeds.listing_views_daily(table)
-    out = _run_in_two_arrivals(spark, table, scratch, f"compact-{tag}", job)
-    _same(out, expected)
-    deltas, generation = current_generation(spark, f"{scratch}/compact-{tag}/out")
-    assert generation is not None
-    stored = {r.batch_id for r in spark.read.parquet(deltas).select("batch_id").distinct().collect()}
-    assert stored == {f"compacted-{generation}"}
+def test_merged_sums_keep_their_results(spark, data_dir, scratch, tag):
+    name = "user_viewing" if tag == "views" else "bookings"
+    table = read_table(spark, str(data_dir / "odd"), name)
+    job, expected = {
+        "occupancy": (feeds.streaming_occupancy_monthly, lambda: metrics.occupancy_rate_monthly(curate.build_fact_bookings(table))),
+        "weekly": (feeds.streaming_bookings_per_user_weekly, lambda: metrics.total_bookings_per_user_weekly(table)),
+        "views": (feeds.streaming_listing_views_daily, lambda: feeds.listing_views_daily(table)),
+    }[tag]
+    out = _run_in_two_arrivals(spark, table, scratch, f"merged-{tag}", partial(job, fan_in=2))
+    _same(out, expected())
+    held = snapshots.latest(spark, f"{scratch}/merged-{tag}/out").folders(running_sums.TABLE)
+    assert len(held) == 1 and "/level-2/" in held[0]  # four batches
+
+
+def test_a_booking_in_year_0_does_not_stop_the_stream(spark, scratch):
+    rows = [(1, 7, 100, "01/01/0000", "01/01/0000", "02/01/0000", 1.0, "USD", "confirmed"), (2, 7, 100, "03/06/2024", None, None, None, None, None)]
+    spark.createDataFrame(rows, schemas.BOOKINGS).write.parquet(f"{scratch}/year0/feed/a")
+    for _ in range(2):
+        weeks = feeds.streaming_bookings_per_user_weekly(spark, f"{scratch}/year0/feed/*/*.parquet", f"{scratch}/year0/out", f"{scratch}/year0/checkpoint")
+        assert sorted(r[0] for r in weeks.selectExpr("CAST(week_start AS STRING)").collect()) == ["-0001-12-27", "2024-06-03"]
+
+
+def test_sums_of_an_interrupted_batch_count_once(spark, scratch):
+    root, sums = f"{scratch}/interrupted", spark.createDataFrame([("a", 1), ("b", 2)], "g string, n long")
+    sums.write.parquet(snapshots.latest(spark, root).new_folder("level-0"))  # stopped before its commit
+    for batch in ("one", "one", "two"):
+        running_sums.add_batch(sums, root, batch, ("n",))
+    assert {tuple(r) for r in running_sums.add_up(running_sums.read_sums(spark, root, sums.schema), ("n",)).collect()} == {("a", 2), ("b", 4)}
