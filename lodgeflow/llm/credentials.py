@@ -36,6 +36,9 @@ COPIED_OWNERS = 3
 
 REDACTED = "[SECRET]"
 
+# Matches whose places are summed up together; an array of all of a text's matches never grows one by one.
+_BLOCK = 256
+
 _SPAN = "struct<start:bigint,rank:int,kind:string,end:bigint,value:string>"
 
 
@@ -48,7 +51,9 @@ def pattern_spans(text: Column, kind: str, rank: int, pattern: str, group: int,
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
     gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+
+    def length(item: Column) -> Column:
+        return (F.char_length(item["gap"]) + F.char_length(item["match"])).cast("long")
 
     def add(done: Column, item: Column) -> Column:
         begin = done["at"] + F.char_length(item["gap"])
@@ -66,7 +71,26 @@ def pattern_spans(text: Column, kind: str, rank: int, pattern: str, group: int,
     items = F.arrays_zip(
         F.slice(gaps, F.lit(1), F.size(matches)).alias("gap"), matches.alias("match"), values.alias("value")
     )
-    found = F.aggregate(items, start, add, lambda done: done["spans"])
+    blocks = F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(matches) - 1) / _BLOCK).cast("int")),
+        lambda number: F.slice(items, number * _BLOCK + 1, F.lit(_BLOCK)),
+    )
+    # Where each block starts in the text.
+    starts = F.aggregate(
+        blocks,
+        F.array(F.lit(0).cast("long")),
+        lambda known, block: F.array_append(
+            known, F.element_at(known, -1) + F.aggregate(block, F.lit(0).cast("long"), lambda at, item: at + length(item))
+        ),
+    )
+    none = F.array().cast(f"array<{_SPAN}>")
+    found = F.flatten(
+        F.zip_with(
+            blocks,
+            F.slice(starts, F.lit(1), F.size(blocks)),
+            lambda block, at: F.aggregate(block, F.struct(at.alias("at"), none.alias("spans")), add, lambda done: done["spans"]),
+        )
+    )
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
@@ -118,9 +142,14 @@ def scan_documents(
     )
     judged = candidates.join(stage(spread, "credential-owners"), "hash")
     owned = F.col("owners") < copied_owners
+    # A value ends where its match does.
+    place = F.struct(
+        (F.col("span.end") - F.char_length("span.value")).alias("start"), F.col("span.end").alias("end")
+    )
     verdicts = judged.groupBy("row").agg(
         F.array_sort(F.collect_list(F.when(owned & (F.col("span.kind") == OWNED), F.col("span")))).alias("added"),
         F.array_sort(F.collect_set(F.when(owned, F.col("span.value")))).alias("live"),
+        F.array_sort(F.collect_set(F.when(owned, place))).alias("live_places"),
         F.max("repositories").alias("repositories"),
     )
     return found.select("row", "doc_id", "base").join(verdicts, "row", "left").select(
@@ -128,16 +157,25 @@ def scan_documents(
         "base",
         F.coalesce("added", F.array().cast(f"array<{_SPAN}>")).alias("added"),
         F.coalesce("live", F.array().cast("array<string>")).alias("live"),
+        F.coalesce("live_places", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("live_places"),
         F.coalesce("repositories", F.lit(0)).alias("repositories"),
     )
 
 
-def redact(text: Column, values: Column) -> Column:
-    """``text`` with every occurrence of the given values masked, longer values first."""
-    longest_first = F.array_sort(
-        values, lambda a, b: F.char_length(b).cast("int") - F.char_length(a).cast("int")
+def redact(text: Column, places: Column) -> Column:
+    """``text`` with what stands at the given places, in ascending order, masked; overlapping ones are masked together."""
+
+    def mask(done: Column, place: Column) -> Column:
+        between = F.substring(text, (done["at"] + 1).cast("int"), (place["start"] - done["at"]).cast("int"))
+        masked = F.when(place["start"] >= done["at"], F.concat(done["text"], between, F.lit(REDACTED))).otherwise(done["text"])
+        return F.struct(F.greatest(done["at"], place["end"]).alias("at"), masked.alias("text"))
+
+    return F.aggregate(
+        places,
+        F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text")),
+        mask,
+        lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1))),
     )
-    return F.aggregate(longest_first, text, lambda masked, value: F.replace(masked, value, F.lit(REDACTED)))
 
 
 def span_list(spans: Column) -> Column:

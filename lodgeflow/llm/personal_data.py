@@ -28,8 +28,11 @@ from lodgeflow.llm.staging import stage, whole_text
 # Kinds in the order in which spans that start together are listed.
 KINDS = ("email", "ip", "card", "phone")
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An e-mail address is a run of these characters, then an at sign and a domain.
+_LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# A match can only start where a run of digits does, which saves long numbers from being read again from each digit.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -73,28 +76,30 @@ def _digits(text: str) -> str:
     return re.sub(r"[^0-9]", "", text)
 
 
-def _emails(text: str) -> Iterator[tuple[int, int]]:
-    """Matches of the e-mail pattern, looked for only around each at sign.
+def _is_octet(digits: str) -> bool:
+    value = digits.lstrip("0")
+    return len(value) <= 3 and int(value or 0) <= 255
 
-    No match holds a space, so the first one to reach a sign begins after the
-    last space before it.
-    """
+
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses, read back from each at sign to where the run before it or the last address ends."""
     done, sign = 0, text.find("@")
     while sign >= 0:
-        begin = max(text.rfind(" ", done, sign) + 1, text.rfind("\n", done, sign) + 1, done)
-        match = _EMAIL.search(text, begin)
-        if match is None:
-            return
-        yield match.span()
-        done = match.end()
-        sign = text.find("@", done)
+        start = sign
+        while start > done and text[start - 1] in _LOCAL_PART:
+            start -= 1
+        match = _DOMAIN.match(text, sign) if start < sign else None
+        if match:
+            done = match.end()
+            yield start, done
+        sign = text.find("@", max(done, sign + 1))
 
 
 def base_spans(text: str) -> list[tuple[int, int, str, int]]:
     """Spans that an exact pattern and its check find, as (start, rank, kind, end)."""
     found = [(start, 0, "email", end) for start, end in _emails(text)] if "@" in text else []
     for match in _IP.finditer(text):
-        if all(int(part) <= 255 for part in match[0].split(".")):
+        if all(map(_is_octet, match[0].split("."))):
             found.append((match.start(), 1, "ip", match.end()))
     for match in _CARD.finditer(text):
         digits = _digits(match[0]) if 14 <= len(match[0]) <= 40 else ""
