@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.llm import credentials, jobs, simhash, toxicity
-from lodgeflow.llm.staging import read_table, stage
+from lodgeflow.llm.staging import read_table, stage, whole_text
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model, fitted on the labelled ones, scores below one half."""
+    """Documents that the toxicity model, fitted on the labelled ones, scores below one half.
+
+    Null and empty texts are scored like texts without a telling word, and stay.
+    """
     model = jobs.toxicity_model(spark, docs, tables_dir)
     return toxicity.score_documents(docs, model, score="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
@@ -34,23 +37,27 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with live-looking credentials masked and ``n_chars`` measured again.
+    """All documents, with live-looking credentials masked where they stand and ``n_chars`` measured again.
 
     Every row is masked by what is found in it, so ids may repeat or be null.
+    Null and empty texts stay as they are.
     """
-    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "secrets-rows")
-    found = jobs.document_credentials(rows.withColumn("doc_id", F.col("_row"))).where(F.size("live") > 0)
-    live = found.select(F.col("doc_id").alias("_row"), "live")
-    masked = credentials.redact(F.col("text"), F.col("live"))
-    changed = F.col("live").isNotNull()
-    joined = rows.join(live, "_row", "left").withColumn("text", F.when(changed, masked).otherwise(F.col("text")))
-    return joined.withColumn(
-        "n_chars", F.when(changed, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    ).select(docs.columns)
+    # Documents travel as one column, so that none of theirs can clash with another.
+    rows = stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "secrets-rows")
+    texts = rows.select(F.col("row").alias("doc_id"), "document.text", "document.source", "document.lang")
+    found = jobs.document_credentials(texts).where(F.size("live_places") > 0)
+    joined = rows.join(found.select(F.col("doc_id").alias("row"), "live_places"), "row", "left")
+    changed, text = F.col("live_places").isNotNull(), F.col("document.text")
+    masked = joined.withColumn("masked", F.when(changed, credentials.redact(whole_text(text), F.col("live_places"))).otherwise(text))
+    values = {
+        "text": F.col("masked"),
+        "n_chars": F.when(changed, F.char_length("masked").cast("long")).otherwise(F.col("document.n_chars")),
+    }
+    return masked.select(*[values.get(name, F.col(f"document.`{name}`")).alias(name) for name in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' ids in sequences of at most 4,096, one row per piece."""
+    """The documents' ids in sequences of at most 4,096, one row per piece; null and empty texts give their end id alone."""
     return jobs.packed_pieces(docs)
 
 

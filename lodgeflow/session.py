@@ -42,14 +42,19 @@ def build_session(app_name: str = "lodgeflow", master: str | None = None) -> Spa
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder: ``spark.checkpoint.dir``, else the warehouse folder."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder that the whole cluster shares, named by ``spark.checkpoint.dir``.
+
+    A local session, whose tasks all see one disk, may leave it unset and uses
+    its warehouse folder.  On a cluster that folder may be local to each
+    machine, so there the setting is required.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    master = spark.sparkContext.master
+    if master.startswith("local") and not master.startswith("local-cluster"):
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
