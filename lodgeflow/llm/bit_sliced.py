@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from lodgeflow.llm.staging import stage
 
+# Every block of vectors is sent once to each block of queries, and the other way round; blocks of
+# like size keep both about equally few.
 BLOCK_ROWS = 32_768
-BLOCK_QUERIES = 256
+BLOCK_QUERIES = 16_384
 SCALE = 256
 
 
