@@ -19,6 +19,7 @@ So every pair within four bits shares a key of 32 bits or more, and few others d
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -36,6 +37,10 @@ SEED = 42
 # Lowest bit and length of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 
+# Members of a bucket that one task compares, and how often larger buckets are split.
+BUCKET_ROWS = 8_192
+SPLITS = 3
+
 _BLOCK = 1 << 16
 
 
@@ -134,6 +139,23 @@ def _links_in_sorted(keys: np.ndarray, values: np.ndarray, distance: int) -> lis
     return links
 
 
+def split_keys(keys: np.ndarray, values: np.ndarray, level: int) -> np.ndarray:
+    """Five narrower keys for each member of a bucket, one row a member.
+
+    The 64 bits are dealt to five bands.  Up to four differing bits leave one
+    band alike, so every close pair of a bucket still shares a key.  Each level
+    deals the bits anew.
+    """
+    order = np.random.default_rng(level).permutation(64).astype(np.uint64)
+    bits, found = values.view(np.uint64), []
+    for band in range(MAX_DISTANCE + 1):
+        mask = np.bitwise_or.reduce(np.uint64(1) << order[band :: MAX_DISTANCE + 1])
+        mixed = (keys.view(np.uint64) ^ np.uint64(band + 1)) * np.uint64(0x9E3779B97F4A7C15) ^ (bits & mask)
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        found.append((mixed ^ mixed >> np.uint64(32)).view(np.int64))
+    return np.stack(found, axis=1)
+
+
 _TABLES: dict[str, np.ndarray] = {}
 
 
@@ -143,11 +165,15 @@ def _golay_table() -> np.ndarray:
     return _TABLES["golay"]
 
 
-def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def link_fingerprints(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
     """Links (``left``, ``right``) that connect distinct fingerprints as all pairs within reach do.
 
     ``fingerprints`` has one column of distinct 64-bit values.  A bucket of n
-    members gives at most a few links each instead of n * n pairs.
+    members gives at most a few links each instead of n * n pairs.  The members
+    of a bucket of more than ``bucket_rows`` are dealt to narrower ones, which
+    other tasks compare.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys find pairs within {MAX_DISTANCE} bits, not {max_distance}")
@@ -161,23 +187,58 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
                 owners, found = fuzzy_keys(part, table)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(part[owners])], ["key", "value"])
 
-    def links(batches):
-        left_keys = left_values = np.empty(0, np.int64)
+    keyed, found = fingerprints.mapInArrow(keys, "key long, value long"), []
+    for level in range(SPLITS + 1):
+        most = bucket_rows if level < SPLITS else None
+        sorted_keys = keyed.repartition("key").sortWithinPartitions("key")
+        compared = stage(
+            sorted_keys.mapInArrow(_compare_buckets(max_distance, most, level), "left long, right long, key long"),
+            "fingerprint-links",
+        )
+        found.append(compared.where("key IS NULL").select("left", "right"))
+        keyed = compared.where("key IS NOT NULL").select("key", F.col("left").alias("value"))
+        if keyed.isEmpty():
+            break
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _compare_buckets(distance: int, most: int | None, level: int):
+    """Links within buckets, read in the order of their keys; members of those above ``most`` with new keys instead."""
+
+    def compare(batches):
+        keys = values = np.empty(0, np.int64)
+        split = None  # the key of a bucket that is being dealt to narrower ones
         for batch in batches:
-            found = np.concatenate([left_keys, batch.column(0).to_numpy()])
-            values = np.concatenate([left_values, batch.column(1).to_numpy()])
-            whole = np.searchsorted(found, found[-1]) if len(found) else 0  # the last run may go on
-            left_keys, left_values = found[whole:], values[whole:]
-            yield _link_batch(_links_in_sorted(found[:whole], values[:whole], max_distance))
-        yield _link_batch(_links_in_sorted(left_keys, left_values, max_distance))
-
-    keyed = fingerprints.mapInArrow(keys, "key long, value long")
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(links, "left long, right long").distinct()
+            keys = np.concatenate([keys, batch.column(0).to_numpy()])
+            values = np.concatenate([values, batch.column(1).to_numpy()])
+            if not len(keys):
+                continue
+            last = np.searchsorted(keys, keys[-1])  # this bucket may go on
+            if most is not None:
+                starts = np.concatenate([[0], np.nonzero(np.diff(keys))[0] + 1])
+                sizes = np.diff(np.append(starts, len(keys)))
+                large = np.repeat((sizes > most) | (keys[starts] == split), sizes)
+                if large.any():
+                    yield _key_batch(split_keys(keys[large], values[large], level), values[large])
+                split = keys[-1] if large[-1] else None
+                last -= int(large[:last].sum())
+                keys, values = keys[~large], values[~large]
+            yield _link_batch(_links_in_sorted(keys[:last], values[:last], distance))
+            keys, values = keys[last:], values[last:]
+        yield _link_batch(_links_in_sorted(keys, values, distance))
+
+    return compare
 
 
 def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     ends = np.array(links, np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["left", "right"])
+    none = pa.nulls(len(ends), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1]), none], ["left", "right", "key"])
+
+
+def _key_batch(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    members = pa.array(np.repeat(values, keys.shape[1]))
+    return pa.RecordBatch.from_arrays([members, pa.nulls(len(members), pa.int64()), pa.array(keys.ravel())], ["left", "right", "key"])
 
 
 def near_duplicate_groups(
