@@ -15,15 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.staging import stage
 
-# Every block of vectors is sent once to each block of queries, and the other way round; blocks of
-# like size keep both about equally few.
+# Vectors of a block; every query is sent to each block once.
 BLOCK_ROWS = 32_768
-BLOCK_QUERIES = 16_384
 SCALE = 256
 
 
@@ -96,20 +95,42 @@ def top_rows(slices: np.ndarray, query: np.ndarray, allowed: np.ndarray, count:
     return np.concatenate([chosen, equal[: count - len(chosen)]])
 
 
-def _search(index: pd.DataFrame, queries: pd.DataFrame, count: int) -> Iterator[tuple]:
-    entry = index.iloc[0]
-    ids = np.frombuffer(entry["ids"], np.int64)
-    values = np.frombuffer(entry["components"], np.int64).reshape(len(ids), -1)
-    slices = np.frombuffer(entry["slices"], np.uint64).reshape(values.shape[1], -1, -(-len(ids) // 64))
-    everyone = np.packbits(np.arange(slices.shape[2] * 64) < len(ids), bitorder="little").view(np.uint64)
-    for query_id, vector in zip(queries["vec_id"], queries["vector"]):
-        query, allowed = np.asarray(vector, np.int64), everyone
-        own = np.searchsorted(ids, query_id)
-        if own < len(ids) and ids[own] == query_id:
-            allowed = everyone.copy()
+class Block:
+    """One block of the index, ready for queries."""
+
+    def __init__(self, ids: bytes, components: bytes, slices: bytes):
+        self.ids = np.frombuffer(ids, np.int64)
+        self.values = np.frombuffer(components, np.int64).reshape(len(self.ids), -1)
+        self.slices = np.frombuffer(slices, np.uint64).reshape(self.values.shape[1], -1, -(-len(self.ids) // 64))
+        rows = np.arange(self.slices.shape[2] * 64) < len(self.ids)
+        self.everyone = np.packbits(rows, bitorder="little").view(np.uint64)
+
+    def best(self, query_id: int, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the best vectors but the query's own."""
+        allowed = self.everyone
+        own = np.searchsorted(self.ids, query_id)
+        if own < len(self.ids) and self.ids[own] == query_id:
+            allowed = allowed.copy()
             allowed[own // 64] &= ~np.uint64(1 << int(own) % 64)
-        rows = top_rows(slices, query, allowed, count)
-        yield from zip([query_id] * len(rows), ids[rows].tolist(), (values[rows] @ query).tolist())
+        rows = top_rows(self.slices, query, allowed, count)
+        return self.ids[rows], self.values[rows] @ query
+
+
+def _search(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """The best vectors of each query in its block; a block's own row stands before its queries."""
+    block, place = None, None
+    for batch in batches:
+        places = list(zip(batch["size"].to_pylist(), batch["block"].to_pylist()))
+        found = [(np.empty(0, np.int64),) * 3]
+        for at, here in enumerate(places):
+            if batch["slices"][at].is_valid:
+                block, place = Block(*(batch[name][at].as_py() for name in ("ids", "components", "slices"))), here
+            elif here == place:  # else no vector is as long as this query
+                query_id = batch["query_id"][at].as_py()
+                ids, scores = block.best(query_id, batch["vector"][at].values.to_numpy(), count)
+                found.append((np.full(len(ids), query_id), ids, scores))
+        columns = [pa.array(np.concatenate(column)) for column in zip(*found)]
+        yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
 
 def top_k(
@@ -119,8 +140,8 @@ def top_k(
 
     Ties go to the smaller id.  Vectors that are null, empty or hold null or
     non-finite components take no part, and vectors of different lengths are not
-    compared.  Blocks of queries meet blocks of vectors, one pair per task; each
-    pair returns ``count`` rows a query.
+    compared.  The index is shuffled once: its blocks stay where they are, and the
+    queries stream past each of them, which returns ``count`` rows a query.
     """
     sound = vectors.select(F.col(vec_id).alias("vec_id"), quantised(embedding).alias("vector")).where(
         "size(vector) > 0"
@@ -129,7 +150,6 @@ def top_k(
         "size(vector) > 0"
     )
     blocks = max(1, -(-sound.count() // BLOCK_ROWS))
-    parts = max(1, -(-asked.count() // BLOCK_QUERIES))
 
     def gather(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("vec_id")
@@ -152,19 +172,16 @@ def top_k(
         "vector-blocks",
     )
 
-    def search(rows: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        found = _search(rows, wanted, count) if len(rows) and len(wanted) else ()
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
-
     spread = asked.select(
-        "*",
         F.size("vector").alias("size"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
+        F.col("vec_id").alias("query_id"),
+        "vector",
+    )
+    met = index.unionByName(spread, allowMissingColumns=True).repartition(blocks, "size", "block")
+    best = met.sortWithinPartitions("size", "block", F.col("slices").isNull()).mapInArrow(
+        lambda batches: _search(batches, count), "query_id long, vec_id long, score long"
     )
-    met = index.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
-    keys = ("size", "block", "part")
-    best = met.groupBy(*keys).cogroup(spread.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(
         F.col("rank") <= count
