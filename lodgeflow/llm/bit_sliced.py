@@ -178,7 +178,8 @@ def top_k(
         F.col("vec_id").alias("query_id"),
         "vector",
     )
-    met = index.unionByName(spread, allowMissingColumns=True).repartition(blocks, "size", "block")
+    # Four partitions a block, as few blocks then fall to the same task.
+    met = index.unionByName(spread, allowMissingColumns=True).repartition(4 * blocks, "size", "block")
     best = met.sortWithinPartitions("size", "block", F.col("slices").isNull()).mapInArrow(
         lambda batches: _search(batches, count), "query_id long, vec_id long, score long"
     )
