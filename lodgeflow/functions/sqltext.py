@@ -20,6 +20,15 @@ def monday(expr: str) -> str:
     return f"CAST(date_trunc('week', {expr}) AS DATE)"
 
 
+def view_time(expr: str) -> str:
+    """DuckDB: viewing time text to TIMESTAMP, NULL unless a real time in one of its two forms."""
+    return (
+        f"(CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
+        f"( [0-9]{{2}}:[0-9]{{2}}:[0-5][0-9]|T[0-9]{{2}}:[0-9]{{2}}:[0-5][0-9]([.][0-9]+)?)') "
+        f"THEN try_cast(replace({expr}, 'T', ' ') AS TIMESTAMP) END)"
+    )
+
+
 # The booking fact restated: ordered stay dates and nights.
 FACT_BOOKINGS_CTE = f"""
 fact_bookings AS (

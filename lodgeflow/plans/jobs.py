@@ -24,6 +24,7 @@ from lodgeflow.operators import (
     metrics,
     nights,
     pricing,
+    reports,
 )
 from lodgeflow.session import new_run_dir
 from lodgeflow.sources import schemas
@@ -201,6 +202,26 @@ def view_to_booking_conversion_monthly(spark: SparkSession, tables_dir: str) ->
     )
 
 
+def cancellation_rate_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cancellation_rate_weekly(read_table(spark, tables_dir, "bookings"))
+
+
+def location_report_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.location_report_monthly(
+        read_table(spark, tables_dir, "bookings"),
+        reports.listing_places(*_listing_tables(spark, tables_dir)),
+        read_table(spark, tables_dir, "currency_rates"),
+    )
+
+
+def bookings_by_call_to_action_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.bookings_by_call_to_action_monthly(
+        read_table(spark, tables_dir, "bookings"),
+        read_table(spark, tables_dir, "user_viewing"),
+        read_table(spark, tables_dir, "currency_rates"),
+    )
+
+
 def approx_distinct_viewers_per_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement.approx_distinct_viewers_per_listing(read_table(spark, tables_dir, "user_viewing"))
 

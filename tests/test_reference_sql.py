@@ -12,7 +12,7 @@ from functools import partial
 import pytest
 
 from helpers import assert_same_rows, duck
-from lodgeflow.operators import attributes, curate, engagement, governance, integrity, listings, metrics, nights, pricing
+from lodgeflow.operators import attributes, curate, engagement, governance, integrity, listings, metrics, nights, pricing, reports
 from lodgeflow.plans import jobs, layers
 from lodgeflow.streaming import feeds
 
@@ -94,6 +94,9 @@ CASES = {
         jobs.view_to_booking_conversion_monthly,
         engagement.VIEW_TO_BOOKING_CONVERSION_MONTHLY_SQL,
     ),
+    "cancellation_rate_weekly": (jobs.cancellation_rate_weekly, reports.CANCELLATION_RATE_WEEKLY_SQL),
+    "location_report_monthly": (jobs.location_report_monthly, reports.LOCATION_REPORT_MONTHLY_SQL),
+    "bookings_by_call_to_action_monthly": (jobs.bookings_by_call_to_action_monthly, reports.BOOKINGS_BY_CALL_TO_ACTION_MONTHLY_SQL),
     "stream_fact_bookings": (jobs.stream_fact_bookings, curate.BUILD_FACT_BOOKINGS_SQL),
     "stream_ingest_user_viewing": (jobs.stream_ingest_user_viewing, curate.BUILD_DIM_USERS_SQL),
     "streaming_occupancy_monthly": (jobs.streaming_occupancy_monthly, metrics.OCCUPANCY_RATE_MONTHLY_SQL),
