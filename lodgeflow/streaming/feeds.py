@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.dates import view_day
+from lodgeflow.functions.sizing import grouping_partitions
 from lodgeflow.operators.curate import build_fact_bookings
 from lodgeflow.operators.metrics import total_bookings_per_user_weekly
 from lodgeflow.plans.incremental import (
@@ -118,26 +119,42 @@ def streaming_bookings_per_user_weekly(
 VIEWS_PER_USER = ddl("view_day date, apartment_id bigint, user_id bigint, n bigint")
 
 
-def _views_per_user(viewings: DataFrame) -> DataFrame:
-    return (
-        viewings.select("apartment_id", "user_id", view_day("viewed_at").alias("view_day"))
-        .where(F.col("view_day").isNotNull())
-        .groupBy("view_day", "apartment_id", "user_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+# Groups that the viewers of one listing's day are dealt to, so that many tasks share a very popular one.
+VIEWER_SLOTS = 64
+
+
+def _views(viewings: DataFrame) -> DataFrame:
+    return viewings.select(view_day("viewed_at").alias("view_day"), "apartment_id", "user_id").where(
+        F.col("view_day").isNotNull()
     )
 
 
-def _daily_views(per_user: DataFrame) -> DataFrame:
+def _views_per_user(viewings: DataFrame) -> DataFrame:
+    return _views(viewings).groupBy("view_day", "apartment_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _daily_views(views: DataFrame, partitions: int) -> DataFrame:
+    """Views and distinct viewers per listing and day, from rows of ``n`` views by one user.
+
+    Nearly every row can be a (day, listing, user) of its own, which a task
+    must hold to count it once.  So both shuffles have a set number of
+    partitions, which adaptive execution does not merge into larger ones.
+    """
+    day = ["view_day", "apartment_id"]
     return (
-        add_up(per_user, ("n",))
-        .groupBy("view_day", "apartment_id")
-        .agg(F.sum("n").alias("views"), F.count("user_id").alias("viewers"))
+        views.withColumn("slot", F.pmod(F.xxhash64("user_id"), F.lit(VIEWER_SLOTS)))
+        .repartition(partitions, *day, "slot")
+        .groupBy(*day, "slot")
+        .agg(F.sum("n").alias("views"), F.countDistinct("user_id").alias("viewers"))
+        .repartition(partitions, *day)
+        .groupBy(*day)
+        .agg(F.sum("views").alias("views"), F.sum("viewers").alias("viewers"))
     )
 
 
 def listing_views_daily(viewings: DataFrame) -> DataFrame:
     """Batch form: per (view day, listing) the views, re-sent copies included, and distinct viewers."""
-    return _daily_views(_views_per_user(viewings))
+    return _daily_views(_views(viewings).withColumn("n", F.lit(1)), grouping_partitions(viewings))
 
 
 def streaming_listing_views_daily(
@@ -155,7 +172,8 @@ def streaming_listing_views_daily(
     """
     stream = read_feed(spark, feed, schemas.USER_VIEWING, max_files_per_batch)
     _keep_sums(stream, root, checkpoint, _views_per_user, ("n",), fan_in)
-    return _daily_views(read_sums(spark, root, VIEWS_PER_USER))
+    sums = read_sums(spark, root, VIEWS_PER_USER)
+    return _daily_views(sums, grouping_partitions(sums))
 
 
 # Reference statement in DuckDB's dialect for the daily view counts, batch or streamed.

@@ -97,3 +97,24 @@ def test_pseudonyms_follow_the_session_secret(spark, data_dir):
     known = [b for b, k in default.items() if k is not None]
     assert known and all(default[b] != other[b] for b in known)
     assert booked_keys & viewed_keys
+
+
+def test_daily_views_spread_over_tasks_as_rows_grow(spark):
+    """A task groups a set number of viewings, whatever number of shuffle partitions the session has."""
+    from lodgeflow.functions.sizing import GROUPED_ROWS_PER_TASK
+    from lodgeflow.streaming.feeds import listing_views_daily
+
+    # Viewings made up for the test: 1,000 listings, each viewed once by every one of its users, then one view sent again.
+    rows = 2 * GROUPED_ROWS_PER_TASK
+    viewings = spark.range(rows).selectExpr("id AS user_id", "id % 1000 AS apartment_id", "'2024-05-01 10:00:00' AS viewed_at")
+    viewings = viewings.unionByName(viewings.where("user_id = 7"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        daily = listing_views_daily(viewings)
+        assert daily.rdd.getNumPartitions() == 3
+        counts = {r.apartment_id: (r.views, r.viewers) for r in daily.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    each = rows // 1000
+    assert counts == {k: (each + (k == 7), each) for k in range(1000)}
